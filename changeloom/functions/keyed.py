@@ -34,42 +34,62 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
-def carry_before(df: DataFrame, keys: list[str], chunk: Column, order: list[str], value: Column,
-                 how: str = "last", out: str = "_carry") -> DataFrame:
+# Rows per (key, chunk) that the ordered scans aim at for hot keys, and the most
+# hot keys given their own chunk width (the hottest first; any other key keeps
+# the default width, which changes balance, never results).
+HOT_KEY_ROWS = 1_000_000
+MAX_HOT_KEYS = 100_000
+
+
+def carry_before(df: DataFrame, keys: list[str], time_ms: Column, order: list[str], value: Column,
+                 how: str = "last", out: str = "_carry", width_ms: int = 3_600_000,
+                 hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """For each row, fold ``value`` over the earlier rows of its key.
 
     ``how="last"`` gives the last non-null value among rows strictly before the
-    row in ``order``; ``how="max"`` gives their maximum. ``chunk`` must not
-    decrease along ``order`` within a key (an hour of the record time, say).
-
-    A plain window over the key would send every row of a hot key to one task.
-    Instead each key is cut into chunks: one aggregate summarises every
-    (key, chunk), a small window over those summaries carries values across
-    chunks, and the per-row window runs inside (key, chunk) groups only.
+    row in ``order``; ``how="max"`` gives their maximum. ``time_ms`` must not
+    decrease along ``order`` within a key (a record time, say). Keys must not
+    be NULL.
+
+    A window over the key alone would send every row of a hot key to one task.
+    Instead each key's rows are cut into chunks of time (narrower for hot
+    keys, see ``HOT_KEY_ROWS``). A partial aggregate summarises each chunk
+    (only summaries cross the network), a small window over the summaries
+    carries values across chunks, and the rows are shuffled once by
+    (key, chunk): the join with the carried values and the row-level window
+    both run on that partitioning.
     """
     if how not in ("last", "max"):
         raise ValueError(how)
-    ordered = F.struct(*[F.col(o) for o in order])
-    base = df.withColumn("_chunk", chunk).withColumn("_val", value)
+    stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(time_ms).alias("_t0"),
+                                   F.max(time_ms).alias("_t1"))
+             .filter(F.col("_n") > hot_rows).orderBy(F.col("_n").desc()).limit(MAX_HOT_KEYS)
+             .select(*keys, F.greatest(F.lit(1), F.floor((F.col("_t1") - F.col("_t0") + 1) * hot_rows / F.col("_n")))
+                     .alias("_w")))
+    width = F.coalesce(F.col("_w"), F.lit(width_ms))
     group = keys + ["_chunk"]
+    base = (df.join(F.broadcast(stats), keys, "left")
+            .withColumn("_chunk", F.floor(time_ms / width)).drop("_w")
+            .withColumn("_val", value))
     if how == "last":
+        ordered = F.struct(*[F.col(o) for o in order])
         summary = base.groupBy(*group).agg(
             F.max(F.when(F.col("_val").isNotNull(), F.struct(ordered.alias("o"), F.col("_val").alias("v"))))["v"]
             .alias("_sv"))
-        across = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        summary = summary.select(*group, F.last("_sv", ignorenulls=True).over(across).alias("_in"))
+        fold = lambda c, w: F.last(c, ignorenulls=True).over(w)
     else:
         summary = base.groupBy(*group).agg(F.max("_val").alias("_sv"))
-        across = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        summary = summary.select(*group, F.max("_sv").over(across).alias("_in"))
-    s = summary.select(*[F.col(c).alias(f"_s_{c}") for c in group], "_in")
-    cond = reduce(lambda a, b: a & b, [base[c].eqNullSafe(s[f"_s_{c}"]) for c in group])
-    joined = base.join(s, cond, "inner").drop(*[f"_s_{c}" for c in group])
+        fold = lambda c, w: F.max(c).over(w)
+    across = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*[F.col(c).alias(f"_s_{c}") for c in group], fold(F.col("_sv"), across).alias("_in"))
+    rows = base.repartition(*group)
+    cond = reduce(lambda a, b: a & b, [rows[c] == carried[f"_s_{c}"] for c in group])
+    joined = rows.join(carried, cond, "left").drop(*[f"_s_{c}" for c in group])
     within = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     if how == "last":
-        result = F.coalesce(F.last("_val", ignorenulls=True).over(within), F.col("_in"))
+        result = F.coalesce(fold(F.col("_val"), within), F.col("_in"))
     else:
-        result = F.greatest(F.max("_val").over(within), F.col("_in"))
+        result = F.greatest(fold(F.col("_val"), within), F.col("_in"))
     return joined.withColumn(out, result).drop("_chunk", "_val", "_in")
 
 

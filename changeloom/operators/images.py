@@ -23,20 +23,21 @@ def effective_op(wire_op: Column) -> Column:
 
 
 def before_image(log: DataFrame, spec: TableSpec, stamp: str = "updated_at",
-                 chunk: Column | None = None) -> DataFrame:
+                 time_ms: Column | None = None, **scan_options) -> DataFrame:
     """Log rows with rebuilt before-images, after-images stamped with ``ts_ms``.
 
-    ``log`` holds the change-log columns plus ``wire_op``; ``chunk`` must not
-    decrease with ``seq`` within a key (default: the hour of ``msg_ts``). The
-    per-key lookup is a chunked ordered scan, so a hot key spreads over tasks.
+    ``log`` holds the change-log columns plus ``wire_op``; ``time_ms`` must not
+    decrease with ``seq`` within a key (default: the broker time ``msg_ts``,
+    which grows with the offset). The per-key lookup is a chunked ordered scan
+    (``functions.keyed.carry_before``), so a hot key spreads over tasks.
     """
     key = spec.keys[0]
-    chunk = chunk if chunk is not None else F.date_trunc("hour", F.col("msg_ts"))
+    time_ms = time_ms if time_ms is not None else F.unix_millis(F.col("msg_ts"))
     x = (log.withColumn("op", effective_op(F.col("wire_op"))).filter(F.col("op").isNotNull())
          .withColumn("_lk", F.when(F.col("op") == "d", F.col(f"before_{key}")).otherwise(F.col(f"after_{key}"))))
     stamped = F.struct(*[(F.col("ts_ms") if c == stamp else F.col(f"after_{c}")).alias(c) for c in spec.names])
-    x = carry_before(x, ["_lk"], chunk, ["seq", "kafka_partition"],
-                     F.when(F.col("op").isin("c", "u"), stamped), how="last", out="_stored")
+    x = carry_before(x, ["_lk"], time_ms, ["seq", "kafka_partition"],
+                     F.when(F.col("op").isin("c", "u"), stamped), how="last", out="_stored", **scan_options)
     stored = F.col("_stored")
 
     def before_col(c: str) -> Column:

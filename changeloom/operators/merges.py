@@ -74,7 +74,7 @@ def sign_collapse(signed: DataFrame, spec: TableSpec) -> DataFrame:
     return out.filter(F.col("net") > 0).select(*spec.keys, *[F.col("_p")[c].alias(c) for c in payload], "net")
 
 
-def versioned_collapse(log: DataFrame, spec: TableSpec) -> DataFrame:
+def versioned_collapse(log: DataFrame, spec: TableSpec, **scan_options) -> DataFrame:
     """Cancel rows of opposite sign on equal (key, version).
 
     A -1 row carries the version of the +1 row it cancels: the latest +1 row of
@@ -89,9 +89,9 @@ def versioned_collapse(log: DataFrame, spec: TableSpec) -> DataFrame:
         *spec.keys, F.col("ts_ms").alias("t"), "seq", "kafka_partition", F.lit(0).alias("kind"),
         F.lit(None).cast("bigint").alias("pv"),
         *[F.lit(None).cast(spec.type_of(c)).alias(f"_img_{c}") for c in spec.names if c not in spec.keys])
-    scanned = carry_before(plus.unionByName(probes), list(spec.keys),
-                           F.floor(F.col("t") / HOUR_MS), ["t", "seq", "kind", "kafka_partition"],
-                           F.col("pv"), how="last", out="cancels")
+    scanned = carry_before(plus.unionByName(probes), list(spec.keys), F.col("t"),
+                           ["t", "seq", "kind", "kafka_partition"], F.col("pv"), how="last", out="cancels",
+                           **scan_options)
     rows = scanned.filter((F.col("kind") == 1) | F.col("cancels").isNotNull()).select(
         *spec.keys, F.when(F.col("kind") == 1, F.col("pv")).otherwise(F.col("cancels")).alias("version"),
         F.when(F.col("kind") == 1, F.lit(1)).otherwise(F.lit(-1)).alias("sign"),

@@ -15,17 +15,29 @@ from changeloom.spec import POSTS, TAGS, TableSpec
 CHANGES = "change_events"
 
 
-def topic_records(spark: SparkSession, data_dir: str, spec: TableSpec = POSTS) -> DataFrame:
-    """Each record of the spec's topic once (exact repeats removed)."""
-    return distinct_records(read_topic(spark, data_dir, CHANGES, spec.topic))
+def topic_records(spark: SparkSession, data_dir: str, spec: TableSpec = POSTS,
+                  columns: tuple[str, ...] = ("msg_value",)) -> DataFrame:
+    """Each record of the spec's topic once (exact repeats removed), with ``columns``."""
+    return distinct_records(read_topic(spark, data_dir, CHANGES, spec.topic), columns)
+
+
+def all_topic_records(spark: SparkSession, data_dir: str, spec: TableSpec = POSTS) -> DataFrame:
+    """Every delivered record of the topic, repeats included.
+
+    Jobs whose result is a maximum per key (current state, replicas, winners)
+    are unchanged by exact repeats, so they skip the deduplicating shuffle.
+    """
+    return read_topic(spark, data_dir, CHANGES, spec.topic)
 
 
 def posts_log(spark: SparkSession, data_dir: str, spec: TableSpec = POSTS) -> DataFrame:
     return cl.changelog_flatten(topic_records(spark, data_dir, spec), spec)
 
 
-def posts_versions(spark: SparkSession, data_dir: str, spec: TableSpec = POSTS) -> DataFrame:
-    return vr.version_rows(posts_log(spark, data_dir, spec), spec)
+def posts_versions(spark: SparkSession, data_dir: str, spec: TableSpec = POSTS, distinct: bool = True) -> DataFrame:
+    """Version rows of the topic; ``distinct=False`` keeps repeats (for max-per-key readers)."""
+    records = topic_records(spark, data_dir, spec) if distinct else all_topic_records(spark, data_dir, spec)
+    return vr.version_rows(cl.changelog_flatten(records, spec), spec)
 
 
 def changelog_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +74,12 @@ def version_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts table as it stands now, replayed from its change topic."""
-    return vr.current_state(posts_versions(spark, data_dir), POSTS)
+    return vr.current_state(posts_versions(spark, data_dir, distinct=False), POSTS)
 
 
 def tags_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags table replayed from its own topic with the same rules as posts."""
-    return vr.current_state(posts_versions(spark, data_dir, TAGS), TAGS)
+    return vr.current_state(posts_versions(spark, data_dir, TAGS, distinct=False), TAGS)
 
 
 def recently_changed(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:

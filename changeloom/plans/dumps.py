@@ -15,7 +15,7 @@ from changeloom.operators import snapshots as sn
 from changeloom.operators import versions as vr
 from changeloom.plans.changes import posts_log, posts_versions, topic_records
 from changeloom.session import new_work_dir
-from changeloom.sources import read_table
+from changeloom.sources import read_table, read_topic
 from changeloom.spec import POSTS, POSTS_ADDED, spec_from_declarations
 
 DUMPS = "post_dumps"
@@ -40,7 +40,10 @@ def char_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_with_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.changelog_with_wire_op(topic_records(spark, data_dir), POSTS, keep=("msg_value",))
+    """Valid changes with their message value; the counts deduplicate on the value
+    itself, which also removes exact repeats, so no record-level pass is needed."""
+    records = read_topic(spark, data_dir, "change_events", POSTS.topic)
+    return cl.changelog_with_wire_op(records, POSTS, keep=("msg_value",))
 
 
 def char_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +65,7 @@ def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replica_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     initial = vr.snapshot_versions(dump(spark, data_dir, 1), POSTS, F.unix_millis("dumped_at"))
-    return initial.unionByName(posts_versions(spark, data_dir))
+    return initial.unionByName(posts_versions(spark, data_dir, distinct=False))
 
 
 def replica_with_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +98,7 @@ def table_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_versions(spark: SparkSession, data_dir: str, purge_before: int | None = 1775692800000) -> DataFrame:
     """Winning version rows written as a new table generation (never over a table being read)."""
     path = new_work_dir(spark, "versions_compacted") + "/generation"
-    vr.compact_versions(posts_versions(spark, data_dir), POSTS, purge_before).write.parquet(path)
+    vr.compact_versions(posts_versions(spark, data_dir, distinct=False), POSTS, purge_before).write.parquet(path)
     return spark.read.parquet(path)
 
 

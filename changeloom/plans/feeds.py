@@ -18,7 +18,7 @@ DEVICE_FEED = "device_changes"
 
 
 def device_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cf.changefeed_parse(distinct_records(read_table(spark, data_dir, DEVICE_FEED)), DEVICES)
+    return cf.changefeed_parse(distinct_records(read_table(spark, data_dir, DEVICE_FEED), ("msg_value",)), DEVICES)
 
 
 def changefeed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,8 @@ def wire_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_before_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = cl.changelog_with_wire_op(topic_records(spark, data_dir), POSTS, keep=("msg_ts",))
+    records = topic_records(spark, data_dir, columns=("msg_value", "msg_ts"))
+    log = cl.changelog_with_wire_op(records, POSTS, keep=("msg_ts",))
     return im.before_image(log, POSTS)
 
 

@@ -146,7 +146,7 @@ def rebuild_generation(spark: SparkSession, records: DataFrame, spec, root: str)
     from changeloom.sources import distinct_records
 
     _, folder = sinks.new_generation(spark, root)
-    log = cl.changelog_flatten(distinct_records(records.filter(F.col("topic") == spec.topic)), spec)
+    log = cl.changelog_flatten(distinct_records(records.filter(F.col("topic") == spec.topic), ("msg_value",)), spec)
     sinks.with_event_date(log).write.partitionBy("event_date").parquet(f"{folder}/log")
     log_back = spark.read.parquet(f"{folder}/log").drop("event_date")
     vr.version_rows(log_back, spec).write.parquet(f"{folder}/versions")

@@ -38,7 +38,8 @@ def json_topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_changes(spark: SparkSession, data_dir: str, include: tuple[str, ...] = ("public.posts",),
                   prefix: str = "pg") -> DataFrame:
-    return tp.route_changes(distinct_records(read_table(spark, data_dir, CHANGES)), list(include), prefix)
+    records = distinct_records(read_table(spark, data_dir, CHANGES), ("msg_key", "msg_value"))
+    return tp.route_changes(records, list(include), prefix)
 
 
 def key_messages(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
@@ -63,7 +64,7 @@ def struct_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = distinct_records(read_table(spark, data_dir, CHANGES))
+    records = distinct_records(read_table(spark, data_dir, CHANGES), ("msg_value",))
     logs = [cl.changelog_flatten(records.filter(F.col("topic") == topic), spec)
             .select(F.lit(topic).alias("topic"), "ts_ms", "op") for topic, spec in SPECS.items()]
     return logs[0].unionByName(logs[1])
@@ -74,7 +75,8 @@ def change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = cl.changelog_with_wire_op(topic_records(spark, data_dir), POSTS, keep=("msg_value", "msg_ts"))
+    records = topic_records(spark, data_dir, columns=("msg_value", "msg_ts"))
+    log = cl.changelog_with_wire_op(records, POSTS, keep=("msg_value", "msg_ts"))
     source_ts = F.from_json("msg_value", "source STRUCT<ts_ms: DOUBLE>")["source"]["ts_ms"]
     return mon.capture_lags(log.withColumn("source_ts_ms", F.round(source_ts).try_cast("bigint")))
 
@@ -88,7 +90,8 @@ def lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = cl.changelog_with_wire_op(topic_records(spark, data_dir), POSTS, keep=("msg_ts",))
+    records = topic_records(spark, data_dir, columns=("msg_value", "msg_ts"))
+    log = cl.changelog_with_wire_op(records, POSTS, keep=("msg_ts",))
     return mon.late_arrivals(log)
 
 
@@ -98,7 +101,7 @@ def _all_records(spark: SparkSession, data_dir: str) -> DataFrame:
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    return union.distinct()
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,13 +42,19 @@ def read_topic(spark: SparkSession, data_dir: str, name: str, topic: str | None
     return df
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
+def distinct_records(df: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """One row per (topic, partition, offset): exact repeats of a record count once.
 
-    Plans as a hash aggregate with a map-side partial step, so a record repeated
-    many times is collapsed before the shuffle.
+    Copies of a record are equal in every column, so this is a ``distinct``
+    over the record id and ``columns`` (all columns when None). Projecting
+    first keeps the shuffle to the columns a job reads, and a distinct with no
+    aggregate functions plans as a hash aggregate with a map-side step, so a
+    record repeated many times is collapsed before the shuffle.
     """
-    return df.dropDuplicates(RECORD_ID)
+    if columns is None:
+        return df.distinct()
+    keep = [c for c in RECORD_ID if c in df.columns] + [c for c in columns if c not in RECORD_ID]
+    return df.select(*keep).distinct()
 
 
 def read_topic_stream(spark: SparkSession, path: str, topic: str | None = None,

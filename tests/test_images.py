@@ -39,8 +39,9 @@ def test_hot_key_spread_over_chunks_keeps_order(spark):
         [envelope("u", i * 1000, None, img(1, f"v{i}")) for i in range(1, 40)]
     log = cl.changelog_with_wire_op(records(spark, vals), POSTS, keep=("msg_ts",))
     from pyspark.sql import functions as F
-    rows = im.before_image(log, POSTS, chunk=F.floor(F.col("seq") / 7)).orderBy("seq").collect()
-    assert [r.before_text for r in rows[1:]] == [f"v{i}" for i in range(0, 39)]
+    for hot_rows in (5, 1000):
+        rows = im.before_image(log, POSTS, time_ms=F.col("seq"), width_ms=7, hot_rows=hot_rows).orderBy("seq").collect()
+        assert [r.before_text for r in rows[1:]] == [f"v{i}" for i in range(0, 39)]
 
 
 def test_changefeed_convert_nulls(spark):

@@ -53,6 +53,16 @@ def parse_json_object(value: Column, schema: T.StructType) -> tuple[Column, Colu
     return parsed, is_object
 
 
+def parsed_once(df: DataFrame, parsed: Column, name: str, keep: list[str]) -> DataFrame:
+    """``keep`` plus ``parsed`` as column ``name``, computed exactly once per row.
+
+    The value comes out of a one-element ``inline``: a filter on it cannot be
+    pushed below the generator, so the optimizer never copies the parse into
+    a pushed-down predicate (which would parse every record again).
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def rounded_ms(ts: Column) -> Column:
     """A JSON number of milliseconds (possibly in exponent form) rounded to BIGINT."""
     return F.round(ts).try_cast("bigint")
@@ -82,29 +92,67 @@ def op_from_images(before: Column, after: Column) -> Column:
     return F.when(before.isNull(), F.lit("c")).when(after.isNull(), F.lit("d")).otherwise(F.lit("u"))
 
 
+def typed_envelope_schema(spec: TableSpec) -> T.StructType:
+    return T.StructType([
+        T.StructField("before", spec.row_schema()),
+        T.StructField("after", spec.row_schema()),
+        T.StructField("op", T.StringType()),
+        T.StructField("ts_ms", T.DoubleType()),
+        T.StructField(CORRUPT, T.StringType()),
+    ])
+
+
 def decode_changes(records: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode raw records into one row per record with typed images and a reason.
 
     Output columns: ``kafka_partition, seq, ts_ms, op, wire_op, reason``, the
     spec's ``before_<col>`` and ``after_<col>`` columns, and ``keep``.
+
+    Two parses, the second only where needed: a typed parse handles the
+    common, clean record cheaply; a record whose typed parse reports a problem
+    (a quoted number, a value of the wrong type, malformed text) is parsed
+    again with every leaf as text, cast with ``try_cast`` and checked.
     """
-    env, is_object = parse_json_object(F.col("msg_value"), envelope_schema(spec))
-    staged = records.select(
-        *[F.col(c) for c in ("kafka_partition", "kafka_offset") + tuple(keep)],
-        env.alias("_env"), is_object.alias("_is_object"))
-    env, before, after = F.col("_env"), F.col("_env.before"), F.col("_env.after")
-    ts = rounded_ms(env["ts_ms"])
-    reason = (F.when(~F.col("_is_object"), F.lit("malformed"))
+    fast = F.from_json(F.col("msg_value"), typed_envelope_schema(spec),
+                       {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    cols = ["kafka_partition", "kafka_offset", "msg_value"] + [k for k in keep if k != "msg_value"]
+    staged = parsed_once(records, fast, "_f", cols)
+    f = F.col("_f")
+    clean = f.isNotNull() & f[CORRUPT].isNull()
+    slow_env, slow_is_object = parse_json_object(F.col("msg_value"), envelope_schema(spec))
+    # The text parse runs only for records the typed parse flagged.
+    staged = parsed_once(staged, F.when(~clean, F.struct(slow_env.alias("env"), slow_is_object.alias("ok"))),
+                         "_s", cols + ["_f"])
+    slow = F.col("_s.env")
+    is_object = F.when(clean, F.lit(True)).otherwise(F.col("_s.ok"))
+
+    def pick(fast_col: Column, slow_col: Column) -> Column:
+        return F.when(clean, fast_col).otherwise(slow_col)
+
+    before = pick(f["before"], slow["before"])
+    after = pick(f["after"], slow["after"])
+    ts = pick(rounded_ms(f["ts_ms"]), rounded_ms(slow["ts_ms"]))
+    wire_op = pick(f["op"], slow["op"])
+    before_present = pick(f["before"].isNotNull(), slow["before"].isNotNull())
+    after_present = pick(f["after"].isNotNull(), slow["after"].isNotNull())
+
+    def lacks_key(side: str, present: Column) -> Column:
+        missing = reduce(lambda a, b: a | b,
+                         [pick(f[side][k].isNull(), slow[side][k].isNull()) for k in spec.keys])
+        return present & missing
+
+    bad = F.when(clean, F.lit(False)).otherwise(_cast_fails(slow["before"], spec) | _cast_fails(slow["after"], spec))
+    reason = (F.when(~is_object, F.lit("malformed"))
               .when(ts.isNull(), F.lit("no_ts"))
-              .when(before.isNull() & after.isNull(), F.lit("no_image"))
-              .when(_lacks_key(before, spec) | _lacks_key(after, spec), F.lit("no_key"))
-              .when(_cast_fails(before, spec) | _cast_fails(after, spec), F.lit("bad_value")))
-    images = [typed(before[c], t).alias(f"before_{c}") for c, t in spec.columns] + \
-             [typed(after[c], t).alias(f"after_{c}") for c, t in spec.columns]
+              .when(~before_present & ~after_present, F.lit("no_image"))
+              .when(lacks_key("before", before_present) | lacks_key("after", after_present), F.lit("no_key"))
+              .when(bad, F.lit("bad_value")))
+    images = [pick(f[side][c], typed(slow[side][c], t)).alias(f"{side}_{c}")
+              for side in ("before", "after") for c, t in spec.columns]
+    op = F.when(~before_present, F.lit("c")).when(~after_present, F.lit("d")).otherwise(F.lit("u"))
     return staged.select(
-        "kafka_partition", F.col("kafka_offset").alias("seq"), ts.alias("ts_ms"),
-        op_from_images(before, after).alias("op"), env["op"].alias("wire_op"),
-        reason.alias("reason"), *images, *keep)
+        "kafka_partition", F.col("kafka_offset").alias("seq"), ts.alias("ts_ms"), op.alias("op"),
+        wire_op.alias("wire_op"), reason.alias("reason"), *images, *keep)
 
 
 def log_columns(spec: TableSpec) -> list[str]:

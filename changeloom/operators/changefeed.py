@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeloom.functions.envelope import CORRUPT, parse_json_object
+from changeloom.functions.envelope import CORRUPT, parse_json_object, parsed_once
 from changeloom.functions.keyed import latest_per_key
 from changeloom.spec import DEVICES, TableSpec
 
@@ -52,8 +52,9 @@ def changefeed_parse(records: DataFrame, spec: TableSpec = DEVICES) -> DataFrame
     is the after-image, or the before-image of a delete. Text is kept as sent.
     """
     env, is_object = parse_json_object(F.col("msg_value"), _envelope_schema(spec))
-    staged = records.filter(F.col("msg_value").isNotNull()).select(
-        "kafka_partition", "kafka_offset", env.alias("e"), is_object.alias("ok"))
+    staged = parsed_once(records.filter(F.col("msg_value").isNotNull()),
+                         F.struct(env.alias("e"), is_object.alias("ok")), "_p",
+                         ["kafka_partition", "kafka_offset"]).select("kafka_partition", "kafka_offset", "_p.e", "_p.ok")
     before, after = F.col("e.before"), F.col("e.after")
     updated = F.col("e.updated").try_cast(VERSION_TYPE)
     key = spec.keys[0]

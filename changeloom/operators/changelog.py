@@ -17,6 +17,7 @@ from changeloom.functions.envelope import (
     envelope_schema,
     log_columns,
     parse_json_object,
+    parsed_once,
     rounded_ms,
 )
 from changeloom.spec import TableSpec
@@ -55,8 +56,10 @@ def envelope_parse(records: DataFrame, spec: TableSpec) -> DataFrame:
     Records that are not JSON objects or lack a numeric ``ts_ms`` give no row.
     """
     env, is_object = parse_json_object(F.col("msg_value"), envelope_schema(spec, image_as_text=True))
-    staged = records.filter(F.col("msg_value").isNotNull()).select(
-        "kafka_partition", F.col("kafka_offset").alias("seq"), env.alias("e"), is_object.alias("ok"))
+    staged = parsed_once(records.filter(F.col("msg_value").isNotNull()),
+                         F.struct(env.alias("e"), is_object.alias("ok")), "_p",
+                         ["kafka_partition", F.col("kafka_offset").alias("seq")]).select(
+        "kafka_partition", "seq", "_p.e", "_p.ok")
     ts = rounded_ms(F.col("e.ts_ms"))
     return (staged.filter(F.col("ok") & ts.isNotNull())
             .select("kafka_partition", "seq", ts.alias("ts_ms"), F.col("e.op").alias("wire_op"),

@@ -45,6 +45,11 @@ def changelog_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts_log(spark, data_dir)
 
 
+def tags_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat, typed change log of the tags topic (same rules as posts)."""
+    return posts_log(spark, data_dir, TAGS)
+
+
 def change_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid posts change records with the first check each failed."""
     return cl.change_rejects(topic_records(spark, data_dir), POSTS)

@@ -8,6 +8,8 @@ _STATE = f"WITH {_LOG}, {versions_cte(POSTS)}, {winners_cte(POSTS)}"
 
 CHANGELOG_FLATTEN_SQL = f"WITH {_LOG} SELECT {log_select(POSTS)} FROM log"
 
+TAGS_CHANGELOG_SQL = f"WITH {change_log_ctes(TAGS)} SELECT {log_select(TAGS)} FROM log"
+
 CHANGE_REJECTS_SQL = f"""WITH {_LOG}
 SELECT kafka_partition, seq AS kafka_offset, msg_value, reason FROM dec WHERE reason IS NOT NULL"""
 

@@ -74,6 +74,21 @@ def change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.change_volume(_log_both_topics(spark, data_dir))
 
 
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined records of both change topics counted per day and reason."""
+    records = distinct_records(read_table(spark, data_dir, CHANGES), ("msg_value", "msg_ts"))
+    parts = [decode_changes(records.filter((F.col("topic") == topic) & F.col("msg_value").isNotNull()), spec,
+                            keep=("msg_ts",))
+             .filter(F.col("reason").isNotNull()).select(F.lit(topic).alias("topic"), "msg_ts", "reason")
+             for topic, spec in SPECS.items()]
+    return mon.reject_summary(parts[0].unionByName(parts[1]))
+
+
+def table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily creates, updates, deletes and net row change of each source table."""
+    return mon.table_growth(_log_both_topics(spark, data_dir))
+
+
 def _lags(spark: SparkSession, data_dir: str) -> DataFrame:
     records = topic_records(spark, data_dir, columns=("msg_value", "msg_ts"))
     log = cl.changelog_with_wire_op(records, POSTS, keep=("msg_value", "msg_ts"))

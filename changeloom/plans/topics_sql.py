@@ -88,3 +88,19 @@ SCHEMA_PROFILE_SQL = f"""WITH {_LOG}, envs AS (
 SELECT field, min(ts_ms) AS first_ts_ms, count(*) AS records,
        field IN (SELECT column_name FROM table_specs WHERE table_name = 'posts') AS declared
 FROM f GROUP BY field"""
+
+REJECT_SUMMARY_SQL = f"""WITH {change_log_ctes(POSTS, p='p_')}, {change_log_ctes(TAGS, p='t_')},
+rejects AS (
+  SELECT '{POSTS.topic}' AS topic, msg_ts, reason FROM p_dec WHERE reason IS NOT NULL
+  UNION ALL SELECT '{TAGS.topic}', msg_ts, reason FROM t_dec WHERE reason IS NOT NULL
+)
+SELECT topic, CAST(timezone('UTC', msg_ts) AS DATE) AS day, reason, count(*) AS records FROM rejects GROUP BY ALL"""
+
+TABLE_GROWTH_SQL = f"""WITH {change_log_ctes(POSTS, p='p_')}, {change_log_ctes(TAGS, p='t_')},
+both_logs AS (SELECT '{POSTS.topic}' AS topic, ts_ms, op FROM p_log UNION ALL SELECT '{TAGS.topic}', ts_ms, op FROM t_log)
+SELECT topic, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day,
+       CAST(sum(CASE WHEN op = 'c' THEN 1 ELSE 0 END) AS BIGINT) AS creates,
+       CAST(sum(CASE WHEN op = 'u' THEN 1 ELSE 0 END) AS BIGINT) AS updates,
+       CAST(sum(CASE WHEN op = 'd' THEN 1 ELSE 0 END) AS BIGINT) AS deletes,
+       CAST(sum(CASE WHEN op = 'c' THEN 1 WHEN op = 'd' THEN -1 ELSE 0 END) AS BIGINT) AS net_rows
+FROM both_logs GROUP BY ALL"""

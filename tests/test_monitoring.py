@@ -35,12 +35,13 @@ def test_nearest_rank_percentiles(spark):
     rnd = random.Random(1)
     vals = [("g", rnd.randint(0, 50)) for _ in range(333)] + [("h", 7)]
     df = spark.createDataFrame(vals, "g string, lag_ms long")
-    got = {r.g: (r.records, r.p50, r.p99) for r in
-           mon.nearest_rank_percentiles(df, ["g"], "lag_ms", {"p50": 50, "p99": 99}).collect()}
-    for g in ("g", "h"):
-        xs = sorted(v for k, v in vals if k == g)
-        rank = lambda p: xs[math.ceil(p * len(xs) / 100) - 1]
-        assert got[g] == (len(xs), rank(50), rank(99))
+    for bucket in (4, 1024):
+        got = {r.g: (r.records, r.p50, r.p99, r.max_lag_ms) for r in
+               mon.nearest_rank_percentiles(df, ["g"], "lag_ms", {"p50": 50, "p99": 99}, bucket=bucket).collect()}
+        for g in ("g", "h"):
+            xs = sorted(v for k, v in vals if k == g)
+            rank = lambda p: xs[math.ceil(p * len(xs) / 100) - 1]
+            assert got[g] == (len(xs), rank(50), rank(99), xs[-1])
 
 
 def test_approx_quantiles_within_rank_bound(spark):

@@ -73,16 +73,24 @@ def change_key(log: DataFrame) -> Column:
 def key_messages(log: DataFrame, partitions: int = 4) -> DataFrame:
     """Key each change and assign an output partition from its key's hash.
 
-    Equal keys share a partition; the result is hash-partitioned on the output
-    partition and sorted by ``seq`` within it, so each key's changes are
-    delivered in order.
+    Equal keys share an output partition. The result is ordered by
+    (output partition, seq): a range-partitioned sort, so the ordering work is
+    spread over many tasks however few output partitions there are.
     """
     key = F.to_json(F.struct(change_key(log).alias("id")))
     keyed = log.select("kafka_partition", "seq", key.alias("msg_key"))
     part = F.pmod(F.xxhash64("msg_key"), F.lit(partitions)).cast("int")
-    return (keyed.withColumn("out_partition", part)
-            .repartition(partitions, "out_partition")
-            .sortWithinPartitions("out_partition", "seq", "kafka_partition"))
+    return keyed.withColumn("out_partition", part).orderBy("out_partition", "seq", "kafka_partition")
+
+
+def per_key_order(messages: DataFrame, key: str = "msg_key", order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Lay out messages for parallel publishing: every key in one task, in order.
+
+    A producer task writes its rows in sequence, so hash-partitioning on the
+    key and sorting within each task keeps each key's messages ordered in its
+    topic partition while many tasks publish at once.
+    """
+    return messages.repartition(key).sortWithinPartitions(key, *order)
 
 
 def route_changes(records: DataFrame, include: list[str], prefix: str) -> DataFrame:

@@ -142,15 +142,22 @@ def rebuild_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_generation(spark: SparkSession, records: DataFrame, spec, root: str) -> str:
-    """Write log, version and current-state tables as a new generation, then publish it."""
+    """Write log, version and current-state tables as a new generation, then publish it.
+
+    The log and version tables use the replication layout (batch -1), so a
+    replication stream restarted on this generation appends its batches beside
+    them.
+    """
     from changeloom.sources import distinct_records
 
     _, folder = sinks.new_generation(spark, root)
     log = cl.changelog_flatten(distinct_records(records.filter(F.col("topic") == spec.topic), ("msg_value",)), spec)
-    sinks.with_event_date(log).write.partitionBy("event_date").parquet(f"{folder}/log")
-    log_back = spark.read.parquet(f"{folder}/log").drop("event_date")
-    vr.version_rows(log_back, spec).write.parquet(f"{folder}/versions")
-    vr.current_state(spark.read.parquet(f"{folder}/versions"), spec).write.parquet(f"{folder}/current")
+    (sinks.with_event_date(log).withColumn("batch_id", F.lit(-1))
+     .write.partitionBy("event_date", "batch_id").parquet(f"{folder}/log"))
+    log_back = spark.read.parquet(f"{folder}/log").drop("event_date", "batch_id")
+    vr.version_rows(log_back, spec).write.parquet(f"{folder}/versions/batch_id=-1")
+    versions = spark.read.parquet(f"{folder}/versions").drop("batch_id")
+    vr.current_state(versions, spec).write.parquet(f"{folder}/current")
     sinks.publish_generation(spark, root, folder)
     return folder
 

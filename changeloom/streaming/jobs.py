@@ -153,7 +153,41 @@ def replicate(stream: DataFrame, spec: TableSpec, root: str, checkpoint: str,
 
 
 def read_versions(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(replication_tables(root)["versions"]).drop("batch_id")
+    """The version rows to read the state from: the latest compacted generation
+    (if any) plus every batch written after the last batch it covers."""
+    versions = spark.read.parquet(replication_tables(root)["versions"])
+    compacted = f"{root}/compacted"
+    gen = sinks.latest_numbered(spark, compacted, "covers")
+    if gen is None:
+        return versions.drop("batch_id")
+    base = spark.read.parquet(f"{compacted}/covers={gen}")
+    return base.unionByName(versions.filter(F.col("batch_id") > gen).drop("batch_id"))
+
+
+def compact_replication(spark: SparkSession, spec: TableSpec, root: str, purge_before: int | None = None) -> int | None:
+    """Compact the version table beside a running replication stream.
+
+    Reads the committed batches up to the newest one present, keeps each key's
+    winning row (delete markers included, older markers purged on request) and
+    writes them as a new generation ``compacted/covers=N``. The batch folders
+    are left in place, so the stream keeps appending and a reader never sees a
+    table being overwritten. Returns the last batch covered.
+    """
+    t = replication_tables(root)
+    batches = [int(n.split("=", 1)[1]) for n in sinks.list_children(spark, t["versions"]) if n.startswith("batch_id=")]
+    if not batches:
+        return None
+    last = max(batches)
+    previous = sinks.latest_numbered(spark, f"{root}/compacted", "covers")
+    if previous is not None and previous >= last:
+        return previous
+    versions = spark.read.parquet(t["versions"])
+    current = versions.filter(F.col("batch_id") <= last).drop("batch_id")
+    if previous is not None:
+        current = spark.read.parquet(f"{root}/compacted/covers={previous}").unionByName(
+            versions.filter((F.col("batch_id") > previous) & (F.col("batch_id") <= last)).drop("batch_id"))
+    vr.compact_versions(current, spec, purge_before).write.mode("overwrite").parquet(f"{root}/compacted/covers={last}")
+    return last
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:

@@ -134,3 +134,51 @@ def test_landing_and_appending_land_each_record_once(spark, scratch):
     want = cl.changelog_flatten(distinct_records(df), POSTS)
     assert rows(log.drop("event_date")) == rows(want)
     assert log.filter(F.col("event_date") != F.to_date(F.timestamp_millis("ts_ms"))).count() == 0
+
+
+def test_compaction_beside_a_running_replication(spark, scratch):
+    df = feed(spark)
+    src, out, ck = f"{scratch}/in", f"{scratch}/tables", f"{scratch}/ck"
+    write_parts(df, src, 4)
+    staged = sorted(glob.glob(f"{src}/part-*.parquet"))
+    hidden = f"{scratch}/later"
+    os.makedirs(hidden)
+    os.rename(staged[-1], f"{hidden}/{os.path.basename(staged[-1])}")
+    run(jobs.replicate(stream_of(spark, src), POSTS, out, ck))
+    covered = jobs.compact_replication(spark, POSTS, out)
+    assert covered is not None
+    os.rename(f"{hidden}/{os.path.basename(staged[-1])}", staged[-1])
+    run(jobs.replicate(stream_of(spark, src), POSTS, out, ck))
+    batch_log = cl.changelog_flatten(distinct_records(df), POSTS)
+    want = rows(vr.current_state(vr.version_rows(batch_log, POSTS), POSTS))
+    assert rows(jobs.current_state_of(spark, POSTS, out)) == want
+    assert jobs.compact_replication(spark, POSTS, out) > covered
+    assert rows(jobs.current_state_of(spark, POSTS, out)) == want
+    compacted = spark.read.parquet(f"{out}/compacted/covers={covered}")
+    assert compacted.groupBy("id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_widened_spec_reparses_retained_records_and_restarts(spark, scratch):
+    from changeloom.plans.streams import rebuild_generation
+    from changeloom.spec import POSTS_ADDED
+    from tests.feeds import envelope, img
+
+    wide = POSTS.widen(list(POSTS_ADDED))
+    vals = [envelope("c", 1, None, img(1, "a")), envelope("c", 2, None, img(2, "b", age=7)),
+            envelope("u", 3, img(1, "a"), img(1, "a2", age=3, duration=9)),
+            envelope("c", 4, None, img(3, "c", duration="x")),
+            envelope("u", 5, img(2, "b"), img(2, "b2", age=None, duration=4))]
+    df = records(spark, vals)
+    src, ck = f"{scratch}/in", f"{scratch}/ck"
+    write_parts(df, src, 3)
+    staged = sorted(glob.glob(f"{src}/part-*.parquet"))
+    hidden = f"{scratch}/later"
+    os.makedirs(hidden)
+    os.rename(staged[-1], f"{hidden}/{os.path.basename(staged[-1])}")
+    run(jobs.replicate(stream_of(spark, src), POSTS, f"{scratch}/narrow", ck))
+    raw = spark.read.parquet(f"{scratch}/narrow/raw").drop("batch_id")
+    folder = rebuild_generation(spark, raw, wide, f"{scratch}/wide")
+    os.rename(f"{hidden}/{os.path.basename(staged[-1])}", staged[-1])
+    run(jobs.replicate(stream_of(spark, src), wide, folder, ck))
+    got = {r.id: (r.text, r.age, r.duration) for r in jobs.current_state_of(spark, wide, folder).collect()}
+    assert got == {1: ("a2", 3, 9), 2: ("b2", None, 4)}

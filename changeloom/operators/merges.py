@@ -82,14 +82,14 @@ def versioned_collapse(log: DataFrame, spec: TableSpec, **scan_options) -> DataF
     as a chunked ordered scan, so a hot key is spread over many tasks.
     """
     signed = signed_rows(log, spec)
-    plus = signed.filter(F.col("sign") == 1).select(
-        *spec.keys, F.col("ts_ms").alias("t"), "seq", "kafka_partition", F.lit(1).alias("kind"),
-        F.col("ts_ms").alias("pv"), *[F.col(c).alias(f"_img_{c}") for c in spec.names if c not in spec.keys])
-    probes = signed.filter(F.col("sign") == -1).select(
-        *spec.keys, F.col("ts_ms").alias("t"), "seq", "kafka_partition", F.lit(0).alias("kind"),
-        F.lit(None).cast("bigint").alias("pv"),
-        *[F.lit(None).cast(spec.type_of(c)).alias(f"_img_{c}") for c in spec.names if c not in spec.keys])
-    scanned = carry_before(plus.unionByName(probes), list(spec.keys), F.col("t"),
+    rest = [c for c in spec.names if c not in spec.keys]
+    plus = F.col("sign") == 1
+    # +1 rows carry their own version; -1 rows are probes looking one up.
+    scan = signed.select(
+        *spec.keys, F.col("ts_ms").alias("t"), "seq", "kafka_partition",
+        F.when(plus, 1).otherwise(0).alias("kind"), F.when(plus, F.col("ts_ms")).alias("pv"),
+        *[F.when(plus, F.col(c)).alias(f"_img_{c}") for c in rest])
+    scanned = carry_before(scan, list(spec.keys), F.col("t"),
                            ["t", "seq", "kind", "kafka_partition"], F.col("pv"), how="last", out="cancels",
                            **scan_options)
     rows = scanned.filter((F.col("kind") == 1) | F.col("cancels").isNotNull()).select(

@@ -14,7 +14,7 @@ from changeloom.operators import merges as mg
 from changeloom.operators import snapshots as sn
 from changeloom.operators import versions as vr
 from changeloom.plans.changes import posts_log, posts_versions, topic_records
-from changeloom.session import new_work_dir
+from changeloom.session import materialize, new_work_dir
 from changeloom.sources import read_table, read_topic
 from changeloom.spec import POSTS, POSTS_ADDED, spec_from_declarations
 
@@ -122,4 +122,4 @@ def sign_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def versioned_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mg.versioned_collapse(posts_log(spark, data_dir), POSTS)
+    return mg.versioned_collapse(materialize(posts_log(spark, data_dir), "posts_log"), POSTS)

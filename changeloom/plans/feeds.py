@@ -10,7 +10,7 @@ from changeloom.operators import changelog as cl
 from changeloom.operators import images as im
 from changeloom.operators.topics import write_messages
 from changeloom.plans.changes import topic_records
-from changeloom.session import new_work_dir
+from changeloom.session import materialize, new_work_dir
 from changeloom.sources import distinct_records, read_table
 from changeloom.spec import DEVICES, POSTS
 
@@ -35,7 +35,7 @@ def wire_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posts_before_images(spark: SparkSession, data_dir: str) -> DataFrame:
     records = topic_records(spark, data_dir, columns=("msg_value", "msg_ts"))
-    log = cl.changelog_with_wire_op(records, POSTS, keep=("msg_ts",))
+    log = materialize(cl.changelog_with_wire_op(records, POSTS, keep=("msg_ts",)), "posts_log")
     return im.before_image(log, POSTS)
 
 

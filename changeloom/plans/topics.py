@@ -15,7 +15,7 @@ from changeloom.operators import monitoring as mon
 from changeloom.operators import topics as tp
 from changeloom.plans.changes import CHANGES, current_state, posts_log, topic_records
 from changeloom.plans.dumps import WIDE_POSTS
-from changeloom.session import new_work_dir
+from changeloom.session import materialize, new_work_dir
 from changeloom.sources import distinct_records, read_table, read_topic
 from changeloom.spec import POSTS, SPECS
 
@@ -106,7 +106,7 @@ def lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     records = topic_records(spark, data_dir, columns=("msg_value", "msg_ts"))
-    log = cl.changelog_with_wire_op(records, POSTS, keep=("msg_ts",))
+    log = materialize(cl.changelog_with_wire_op(records, POSTS, keep=("msg_ts",)), "posts_log")
     return mon.late_arrivals(log)
 
 

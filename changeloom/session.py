@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -70,3 +70,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    Cuts the lineage where several passes read the same costly result (the
+    decoded change log, say): each pass then reads only the columns it needs
+    from the table instead of decoding the raw records again, and a lost
+    executor recomputes nothing upstream of the table.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name) + "/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -105,3 +105,15 @@ def read_topic_stream(spark: SparkSession, path: str, topic: str | None = None,
 def epoch_ms(ts: Column) -> Column:
     """Epoch milliseconds of a TIMESTAMP, truncated."""
     return F.unix_millis(ts)
+
+
+def read_jdbc_snapshot(spark: SparkSession, url: str, table: str, key: str, lower: int, upper: int,
+                       partitions: int, properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a source table over JDBC as an initial snapshot, split on its key.
+
+    ``partitions`` range queries over ``key`` between ``lower`` and ``upper``
+    run in parallel, so no single task reads the whole table. Needs the
+    database's JDBC driver on the classpath.
+    """
+    return spark.read.jdbc(url, table, column=key, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties or {})

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.keyed import carry_before
+from changeloom.functions.times import utc_hour
 from changeloom.spec import TableSpec
 
 HOUR_MS = 3_600_000
@@ -52,7 +53,7 @@ def sum_merge(signed: DataFrame, keys: list[str], measures: dict[str, str]) -> D
 
 def hourly_partials(rows: DataFrame, group: str, measure: str, ts_ms: str = "ts_ms") -> DataFrame:
     """Partial aggregates (n, total, min, max) per (hour of ``ts_ms``, group)."""
-    hour = F.timestamp_millis(F.col(ts_ms) - F.pmod(F.col(ts_ms), F.lit(HOUR_MS)))
+    hour = utc_hour(F.col(ts_ms))
     return rows.groupBy(hour.alias("hour"), F.col(group).alias(group)).agg(
         F.count(measure).alias("n"), F.sum(measure).alias("total"),
         F.min(measure).alias("min_v"), F.max(measure).alias("max_v"))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeloom.functions.times import utc_date
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -98,4 +100,4 @@ def latest_numbered(spark: SparkSession, root: str, prefix: str, below: int | No
 
 
 def with_event_date(df: DataFrame, ts_ms: str = "ts_ms") -> DataFrame:
-    return df.withColumn("event_date", F.to_date(F.timestamp_millis(F.col(ts_ms))))
+    return df.withColumn("event_date", utc_date(F.col(ts_ms)))

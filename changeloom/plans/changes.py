@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from changeloom.operators import changelog as cl
 from changeloom.operators import versions as vr
+from changeloom.session import new_work_dir
 from changeloom.sources import distinct_records, read_topic
 from changeloom.spec import POSTS, TAGS, TableSpec
 
@@ -92,6 +93,7 @@ def recently_changed(spark: SparkSession, data_dir: str, n: int = 100) -> DataFr
 
 
 def conform_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Version rows with type defaults in place of NULLs; keyless rows are counted apart."""
-    kept, _rejected = vr.conform_not_null(posts_versions(spark, data_dir), POSTS)
+    """Version rows with type defaults in place of NULLs; keyless rows go to a quarantine table."""
+    kept, rejected = vr.conform_not_null(posts_versions(spark, data_dir), POSTS)
+    rejected.write.parquet(new_work_dir(spark, "versions_without_key") + "/quarantine")
     return kept

@@ -76,7 +76,7 @@ def replicate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "posts_replication")
     _run(jobs.replicate(_stream(spark, data_dir, CHANGES, POSTS.topic), POSTS, f"{work}/tables",
                         f"{work}/checkpoint"))
-    return jobs.current_state_of(spark, POSTS, f"{work}/tables")
+    return jobs.current_state_of(spark, POSTS, f"{work}/tables", view="posts_current")
 
 
 def char_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +137,8 @@ def rebuild_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh: log, versions and current state rebuilt from the retained raw records."""
     work = new_work_dir(spark, "posts_rebuild")
     records = read_table(spark, data_dir, CHANGES)
-    folder = rebuild_generation(spark, records, POSTS, work)
-    return spark.read.parquet(f"{folder}/current")
+    rebuild_generation(spark, records, POSTS, work)
+    return spark.read.parquet(f"{sinks.current_generation(spark, work)}/current")
 
 
 def rebuild_generation(spark: SparkSession, records: DataFrame, spec, root: str) -> str:

@@ -40,8 +40,19 @@ from changeloom.streaming import sinks
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def distinct_stream(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(RECORD_ID)
+def distinct_stream(stream: DataFrame, within: str | None = None) -> DataFrame:
+    """Each record once, however often the source delivers it.
+
+    By default the checkpointed state keeps every record id seen, which is
+    exact for any delivery order. When copies of a record are known to arrive
+    within a bounded broker-time delay, ``within`` (say ``"6 hours"``) bounds
+    that state with a watermark on ``msg_ts`` instead; records further behind
+    the watermark than that delay would then be dropped, so only use it for
+    sources read in offset order (broker time grows with the offset).
+    """
+    if within is None:
+        return stream.dropDuplicates(RECORD_ID)
+    return stream.withWatermark("msg_ts", within).dropDuplicatesWithinWatermark(RECORD_ID)
 
 
 def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -124,7 +135,7 @@ def create_replication_tables(spark: SparkSession, spec: TableSpec, root: str) -
 
 
 def replicate(stream: DataFrame, spec: TableSpec, root: str, checkpoint: str,
-              available_now: bool = True) -> StreamingQuery:
+              available_now: bool = True, dedupe_within: str | None = None) -> StreamingQuery:
     """Raw records -> raw archive, change log, quarantine and version rows, per batch.
 
     Each batch is decoded once and cached while its four outputs are written.
@@ -149,7 +160,7 @@ def replicate(stream: DataFrame, spec: TableSpec, root: str, checkpoint: str,
             decoded.unpersist()
             batch.unpersist()
 
-    return _start(distinct_stream(stream).writeStream.foreachBatch(run), checkpoint, available_now)
+    return _start(distinct_stream(stream, dedupe_within).writeStream.foreachBatch(run), checkpoint, available_now)
 
 
 def read_versions(spark: SparkSession, root: str) -> DataFrame:

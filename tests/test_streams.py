@@ -182,3 +182,12 @@ def test_widened_spec_reparses_retained_records_and_restarts(spark, scratch):
     run(jobs.replicate(stream_of(spark, src), wide, folder, ck))
     got = {r.id: (r.text, r.age, r.duration) for r in jobs.current_state_of(spark, wide, folder).collect()}
     assert got == {1: ("a2", 3, 9), 2: ("b2", None, 4)}
+
+
+def test_bounded_dedupe_state_gives_the_same_tables(spark, scratch):
+    df = feed(spark)
+    src = f"{scratch}/in"
+    write_parts(df, src, 3)
+    run(jobs.replicate(stream_of(spark, src), POSTS, f"{scratch}/a", f"{scratch}/ck_a"))
+    run(jobs.replicate(stream_of(spark, src), POSTS, f"{scratch}/b", f"{scratch}/ck_b", dedupe_within="1 day"))
+    assert rows(jobs.read_versions(spark, f"{scratch}/a")) == rows(jobs.read_versions(spark, f"{scratch}/b"))

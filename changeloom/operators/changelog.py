@@ -19,6 +19,7 @@ from changeloom.functions.envelope import (
     parse_json_object,
     parsed_once,
     rounded_ms,
+    typed,
 )
 from changeloom.spec import TableSpec
 
@@ -87,8 +88,6 @@ def typed_envelope(records: DataFrame, spec: TableSpec) -> DataFrame:
     Validity is that of ``changelog_flatten`` under ``spec``; image fields beyond
     it, and the source block, are typed but never make a record invalid.
     """
-    from changeloom.functions.envelope import typed
-
     text = T.StructType([
         T.StructField("before", spec.image_text_schema()),
         T.StructField("after", spec.image_text_schema()),

@@ -185,10 +185,17 @@ def compact_replication(spark: SparkSession, spec: TableSpec, root: str, purge_b
     table being overwritten. Returns the last batch covered.
     """
     t = replication_tables(root)
-    batches = [int(n.split("=", 1)[1]) for n in sinks.list_children(spark, t["versions"]) if n.startswith("batch_id=")]
-    if not batches:
+    batches = sorted(int(n.split("=", 1)[1]) for n in sinks.list_children(spark, t["versions"])
+                     if n.startswith("batch_id="))
+    # Only batches whose write has committed (marked by _SUCCESS) and every
+    # batch before them: a batch still being written is left for next time.
+    last = None
+    for b in batches:
+        if not sinks.path_exists(spark, f"{t['versions']}/batch_id={b}/_SUCCESS"):
+            break
+        last = b
+    if last is None:
         return None
-    last = max(batches)
     previous = sinks.latest_numbered(spark, f"{root}/compacted", "covers")
     if previous is not None and previous >= last:
         return previous

@@ -191,3 +191,14 @@ def test_bounded_dedupe_state_gives_the_same_tables(spark, scratch):
     run(jobs.replicate(stream_of(spark, src), POSTS, f"{scratch}/a", f"{scratch}/ck_a"))
     run(jobs.replicate(stream_of(spark, src), POSTS, f"{scratch}/b", f"{scratch}/ck_b", dedupe_within="1 day"))
     assert rows(jobs.read_versions(spark, f"{scratch}/a")) == rows(jobs.read_versions(spark, f"{scratch}/b"))
+
+
+def test_compaction_skips_a_batch_still_being_written(spark, scratch):
+    df = feed(spark)
+    src, out, ck = f"{scratch}/in", f"{scratch}/tables", f"{scratch}/ck"
+    write_parts(df, src, 2)
+    run(jobs.replicate(stream_of(spark, src), POSTS, out, ck))
+    done = jobs.compact_replication(spark, POSTS, out)
+    # A later batch folder with files but no commit marker, as during a write.
+    os.makedirs(f"{out}/versions/batch_id={done + 1}/_temporary")
+    assert jobs.compact_replication(spark, POSTS, out) == done

@@ -93,10 +93,19 @@ def current_generation(spark: SparkSession, root: str) -> str:
 
 
 def latest_numbered(spark: SparkSession, root: str, prefix: str, below: int | None = None) -> int | None:
-    nums = [int(n.split("=", 1)[1]) for n in list_children(spark, root) if n.startswith(prefix + "=")]
-    if below is not None:
-        nums = [n for n in nums if n < below]
-    return max(nums) if nums else None
+    """The highest committed ``prefix=N`` folder under ``root`` (below ``below``).
+
+    A folder counts once its write committed (Spark leaves ``_SUCCESS``), so a
+    reader never picks a generation that is still being written.
+    """
+    nums = sorted((int(n.split("=", 1)[1]) for n in list_children(spark, root) if n.startswith(prefix + "=")),
+                  reverse=True)
+    for n in nums:
+        if below is not None and n >= below:
+            continue
+        if path_exists(spark, f"{root}/{prefix}={n}/_SUCCESS"):
+            return n
+    return None
 
 
 def with_event_date(df: DataFrame, ts_ms: str = "ts_ms") -> DataFrame:

@@ -71,14 +71,20 @@ def land_records(stream: DataFrame, target: str, checkpoint: str, available_now:
                   checkpoint, available_now)
 
 
-def materialized_view(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], target: str,
-                      checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Apply ``transform`` to newly arrived rows and append its result to ``target``.
+def materialized_view(stream: DataFrame, transform: Callable[[DataFrame], DataFrame] | str, target: str,
+                      checkpoint: str, available_now: bool = True, view: str = "new_rows") -> StreamingQuery:
+    """Apply a query to newly arrived rows and append its result to ``target``.
 
-    The file sink commits each batch in its log, so a batch lands exactly once.
+    ``transform`` is a DataFrame function, or SQL text that reads the new rows
+    from the temporary view ``view``. The file sink commits each batch in its
+    log, so a batch lands exactly once.
     """
-    return _start(stream.transform(transform).writeStream.format("parquet").option("path", target),
-                  checkpoint, available_now)
+    if isinstance(transform, str):
+        stream.createOrReplaceTempView(view)
+        result = stream.sparkSession.sql(transform)
+    else:
+        result = stream.transform(transform)
+    return _start(result.writeStream.format("parquet").option("path", target), checkpoint, available_now)
 
 
 def append_change_log(stream: DataFrame, spec: TableSpec, log_root: str, rejects_root: str,

@@ -202,3 +202,14 @@ def test_compaction_skips_a_batch_still_being_written(spark, scratch):
     # A later batch folder with files but no commit marker, as during a write.
     os.makedirs(f"{out}/versions/batch_id={done + 1}/_temporary")
     assert jobs.compact_replication(spark, POSTS, out) == done
+
+
+def test_materialized_view_from_sql_text(spark, scratch):
+    df = feed(spark)
+    src = f"{scratch}/in"
+    write_parts(df, src, 2)
+    sql = "SELECT kafka_partition, kafka_offset FROM new_rows WHERE msg_value IS NULL OR msg_value = ''"
+    run(jobs.materialized_view(jobs.distinct_stream(stream_of(spark, src)), sql, f"{scratch}/view", f"{scratch}/ck"))
+    got = rows(spark.read.parquet(f"{scratch}/view"))
+    want = rows(distinct_records(df).filter("msg_value IS NULL OR msg_value = ''").select("kafka_partition", "kafka_offset"))
+    assert got == want and len(want) == 2

@@ -78,3 +78,10 @@ SELECT kafka_partition, seq, ts_ms, eop AS op,
        {', '.join(f"CASE WHEN eop = 'u' THEN stored.{c} WHEN eop = 'd' THEN " + ("ts_ms" if c == 'updated_at' else (f"coalesce(stored.{c}, before_id)" if c == 'id' else f"stored.{c}")) + f" END AS before_{c}" for c in _NAMES)},
        {', '.join(f"CASE WHEN eop <> 'd' THEN " + ('ts_ms' if c == 'updated_at' else f'after_{c}') + f" END AS after_{c}" for c in _NAMES)}
 FROM s"""
+
+CHANGEFEED_CONVERT_SQL = f"""WITH images AS ({BEFORE_IMAGE_SQL})
+SELECT kafka_partition, seq,
+       CASE WHEN op <> 'c' THEN json_object({', '.join(f"'{c}', before_{c}" for c in _NAMES)})::VARCHAR END AS before,
+       CASE WHEN op <> 'd' THEN json_object({', '.join(f"'{c}', after_{c}" for c in _NAMES)})::VARCHAR END AS after,
+       ts_ms AS updated
+FROM images"""

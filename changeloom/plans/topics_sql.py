@@ -1,7 +1,8 @@
 """DuckDB statements of what the topic and monitoring jobs in ``topics`` return."""
 
-from changeloom.plans.log_sql import change_log_ctes
-from changeloom.spec import POSTS, TAGS
+from changeloom.plans.changes_sql import CURRENT_STATE_SQL
+from changeloom.plans.log_sql import change_log_ctes, typed_sql
+from changeloom.spec import POSTS, POSTS_ADDED, TAGS
 
 _LOG = change_log_ctes(POSTS)
 _KEY = "CASE WHEN op = 'd' THEN before_id ELSE after_id END"
@@ -104,3 +105,34 @@ SELECT topic, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day,
        CAST(sum(CASE WHEN op = 'd' THEN 1 ELSE 0 END) AS BIGINT) AS deletes,
        CAST(sum(CASE WHEN op = 'c' THEN 1 WHEN op = 'd' THEN -1 ELSE 0 END) AS BIGINT) AS net_rows
 FROM both_logs GROUP BY ALL"""
+
+JSON_TOPIC_SINK_SQL = f"""WITH cur AS ({CURRENT_STATE_SQL})
+SELECT json_object('id', id)::VARCHAR AS msg_key,
+       json_object('id', id, 'text', text, 'counter', counter, 'state', state, 'created_at', created_at,
+                   'updated_at', updated_at, 'version', version)::VARCHAR AS msg_value
+FROM cur"""
+
+_WIDE = POSTS.widen(list(POSTS_ADDED))
+_SOURCE = [("version", "s"), ("connector", "s"), ("name", "s"), ("ts_ms", "n"), ("snapshot", "s"), ("db", "s"),
+           ("sequence", "s"), ("schema", "s"), ("table", "s"), ("txId", "n"), ("lsn", "n"), ("xmin", "n")]
+
+
+def _image_leaf(side: str, col: str, dtype) -> str:
+    text = f"json_extract_string(jv, '$.{side}.{col}')"
+    return (f"CASE WHEN json_type(jv, '$.{side}') = 'OBJECT' THEN {typed_sql(text, dtype)} END "
+            f"AS {side}_{col}")
+
+
+def _source_leaf(name: str, kind: str) -> str:
+    text = f"json_extract_string(jv, '$.source.\"{name}\"')"
+    value = (f"CASE WHEN regexp_full_match(trim({text}), '[+-]?[0-9]+') THEN TRY_CAST(trim({text}) AS BIGINT) END"
+             if kind == "n" else text)
+    return f"CASE WHEN json_type(jv, '$.source') = 'OBJECT' THEN {value} END AS source_{name}"
+
+
+STRUCT_FLATTEN_SQL = f"""WITH {change_log_ctes(POSTS)}
+SELECT kafka_partition, seq AS kafka_offset,
+       {', '.join(_image_leaf(side, c, t) for side in ('before', 'after') for c, t in _WIDE.columns)},
+       {', '.join(_source_leaf(n, k) for n, k in _SOURCE)},
+       wire_op AS op, ts_ms, json_extract_string(jv, '$.transaction') AS transaction
+FROM dec WHERE reason IS NULL"""

@@ -70,7 +70,7 @@ def distinct_records(df: DataFrame, columns: list[str] | tuple[str, ...] | None
     return df.select(*keep).distinct()
 
 
-def read_topic_stream(spark: SparkSession, path: str, topic: str | None = None,
+def read_topic_stream(spark: SparkSession, path: str | None, topic: str | None = None,
                       max_files_per_trigger: int | None = None, fmt: str = "parquet",
                       kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Stream a topic from its earliest record.

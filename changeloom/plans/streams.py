@@ -108,29 +108,17 @@ def before_image_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer group resumes from its committed positions with its own checkpoint.
-
-    Groups are consumer metadata (few); one streaming query per group reads the
-    three topic archives from the group's positions, which are joined as a
-    broadcast static table.
-    """
+    """Each consumer group resumes from its committed positions with its own checkpoint."""
     work = new_work_dir(spark, "group_reads")
-    positions = mon.committed_positions(read_table(spark, data_dir, "group_offsets")).persist()
-    groups = [r.group_id for r in positions.select("group_id").distinct().collect()]
-    queries = []
-    for i, group in enumerate(sorted(groups)):
+    positions = mon.committed_positions(read_table(spark, data_dir, "group_offsets"))
+
+    def records() -> DataFrame:
         streams = [_stream(spark, data_dir, t).select("topic", "kafka_partition", "kafka_offset") for t in TOPIC_TABLES]
-        records = streams[0].unionByName(streams[1]).unionByName(streams[2]).dropDuplicates(
-            ["topic", "kafka_partition", "kafka_offset"])
-        mine = positions.filter(F.col("group_id") == group)
-        pending = mon.records_to_read(mine, records).select("group_id", "topic", "kafka_partition", "kafka_offset")
-        queries.append(pending.writeStream.format("parquet").option("path", f"{work}/reads/group={i}")
-                       .option("checkpointLocation", f"{work}/checkpoints/group={i}")
-                       .trigger(availableNow=True).start())
-    for q in queries:
+        return streams[0].unionByName(streams[1]).unionByName(streams[2])
+
+    for q in jobs.resume_groups(positions, records, work):
         _run(q)
-    positions.unpersist()
-    return spark.read.parquet(f"{work}/reads").drop("group")
+    return jobs.read_group_reads(spark, work)
 
 
 def rebuild_tables(spark: SparkSession, data_dir: str) -> DataFrame:

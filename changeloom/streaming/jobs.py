@@ -417,3 +417,36 @@ def before_images(stream: DataFrame, spec: TableSpec, root: str, checkpoint: str
 
     images = rebuild_images_stream(distinct_stream(stream), spec)
     return _start(images.writeStream.foreachBatch(run), checkpoint, available_now)
+
+
+# ---------------------------------------------------------------------------
+# Consumer groups
+
+
+def resume_groups(positions: DataFrame, records: Callable[[], DataFrame], root: str,
+                  available_now: bool = True) -> list[StreamingQuery]:
+    """One stream per consumer group, each resuming from the group's positions.
+
+    ``positions`` holds (group_id, topic, kafka_partition, position);
+    ``records()`` builds a fresh stream of (topic, kafka_partition,
+    kafka_offset) rows. Each group writes the records it has still to read to
+    ``root/reads/group=<n>`` with its own checkpoint ``root/checkpoints/group=<n>``,
+    so groups progress independently and restart where they stopped. Group
+    ids are metadata (few); the group's positions are joined as a broadcast
+    static table after a size check.
+    """
+    from changeloom.operators.monitoring import records_to_read
+
+    groups = sorted(r.group_id for r in positions.select("group_id").distinct().collect())
+    started = []
+    for i, group in enumerate(groups):
+        mine = positions.filter(F.col("group_id") == group)
+        pending = records_to_read(mine, records().dropDuplicates(RECORD_ID)).select(
+            "group_id", "topic", "kafka_partition", "kafka_offset")
+        writer = (pending.writeStream.format("parquet").option("path", f"{root}/reads/group={i}"))
+        started.append(_start(writer, f"{root}/checkpoints/group={i}", available_now))
+    return started
+
+
+def read_group_reads(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/reads").drop("group")

@@ -1,3 +1,4 @@
+import collections
 import glob
 import os
 
@@ -213,3 +214,31 @@ def test_materialized_view_from_sql_text(spark, scratch):
     got = rows(spark.read.parquet(f"{scratch}/view"))
     want = rows(distinct_records(df).filter("msg_value IS NULL OR msg_value = ''").select("kafka_partition", "kafka_offset"))
     assert got == want and len(want) == 2
+
+
+def test_consumer_groups_resume_from_their_own_checkpoints(spark, scratch):
+    import datetime as dt2
+    from changeloom.operators.monitoring import committed_positions
+
+    df = feed(spark)
+    src, root = f"{scratch}/in", f"{scratch}/groups"
+    write_parts(df, src, 3)
+    staged = sorted(glob.glob(f"{src}/part-*.parquet"))
+    hidden = f"{scratch}/later"
+    os.makedirs(hidden)
+    os.rename(staged[-1], f"{hidden}/{os.path.basename(staged[-1])}")
+    t = dt2.datetime(2026, 4, 6)
+    offsets = spark.createDataFrame([("a", "src.public.posts", 0, 0, t), ("b", "src.public.posts", 0, 130, t),
+                                     ("b", "src.public.posts", 0, 110, t + dt2.timedelta(1))],
+                                    "group_id string, topic string, kafka_partition int, committed_offset long, committed_at timestamp")
+    positions = committed_positions(offsets)
+    records = lambda: stream_of(spark, src).select("topic", "kafka_partition", "kafka_offset")
+    for q in jobs.resume_groups(positions, records, root):
+        run(q)
+    os.rename(f"{hidden}/{os.path.basename(staged[-1])}", staged[-1])
+    for q in jobs.resume_groups(positions, records, root):
+        run(q)
+    got = collections.Counter((r.group_id, r.kafka_offset) for r in jobs.read_group_reads(spark, root).collect())
+    offs = sorted({r.kafka_offset for r in df.collect()})
+    want = collections.Counter([("a", o) for o in offs] + [("b", o) for o in offs if o >= 110])
+    assert got == want

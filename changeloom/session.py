@@ -45,22 +45,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir). When it is
-    unset, a local session gets a fresh temporary folder, which is then set on
-    the session; a cluster session raises, because a machine-local folder would
-    not survive the loss of an executor.
+    unset, a local session gets a fresh temporary folder as the context's
+    checkpoint folder; a cluster session raises, because a machine-local folder
+    would not survive the loss of an executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        root = root.rstrip("/")
+        if not spark.sparkContext.getCheckpointDir():
+            # Make DataFrame.checkpoint() write under the same folder.
+            spark.sparkContext.setCheckpointDir(root)
+        return root
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="changeloom-")
-    spark.conf.set(CHECKPOINT_CONF, root)
+    # The setting itself is fixed once the context runs; set the context's folder.
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -5,7 +5,6 @@ version rows and current state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changeloom.operators import changelog as cl
 from changeloom.operators import versions as vr

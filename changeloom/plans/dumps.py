@@ -13,7 +13,7 @@ from changeloom.operators import charcount as cc
 from changeloom.operators import merges as mg
 from changeloom.operators import snapshots as sn
 from changeloom.operators import versions as vr
-from changeloom.plans.changes import posts_log, posts_versions, topic_records
+from changeloom.plans.changes import posts_log, posts_versions
 from changeloom.session import materialize, new_work_dir
 from changeloom.sources import read_table, read_topic
 from changeloom.spec import POSTS, POSTS_ADDED, spec_from_declarations

@@ -1,4 +1,3 @@
-import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -7,7 +6,7 @@ from changeloom.operators import changelog as cl
 from changeloom.operators import topics as tp
 from changeloom.sources.tables import RAW_TOPIC_SCHEMA
 from changeloom.spec import POSTS
-from tests.feeds import BASE, envelope, golden_values, img, records
+from tests.feeds import BASE, golden_values, records
 
 T = BASE
 

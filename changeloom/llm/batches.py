@@ -39,6 +39,29 @@ def map_rows(df: DataFrame, schema: str | StructType, make: Callable[[], Callabl
     return df.mapInArrow(run, kind)
 
 
+def add_found(docs: DataFrame, schema: str, make: Callable[[], Callable[[list[str | None]], dict[str, list]]],
+              rows: int = ROWS) -> DataFrame:
+    """Add what a function finds in the texts of ``docs`` beside its rows.
+
+    Returns the whole row as the struct ``row``, so that no column can clash,
+    and the columns of ``schema``. The rows pass through Python unconverted.
+    """
+    nested = docs.select(F.struct("*").alias("row"))
+    out = StructType([*nested.schema, *_parse_datatype_string(schema)])
+    arrow = to_arrow_schema(out)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = make()
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                row = batch.column(0).slice(at, rows)
+                found = work(row.field("text").to_pylist())
+                yield pa.RecordBatch.from_arrays([row.cast(arrow[0].type), *(pa.array(found[f.name], type=f.type)
+                                                                            for f in list(arrow)[1:])], schema=arrow)
+
+    return nested.mapInArrow(run, out)
+
+
 def number_rows(df: DataFrame, key: str, to: str, name: str) -> DataFrame:
     """Number the rows of each value of the integer column ``key`` gaplessly from 0.
 

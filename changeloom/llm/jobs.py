@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.llm import chat, decontamination, language, neardup, packing, planes, quality, secrets, sharding
+from changeloom.llm import (chat, decontamination, language, neardup, packing, passages, planes, quality, secrets,
+                            sharding)
 from changeloom.session import materialize, new_work_dir
 
 
@@ -55,6 +56,11 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     return chat.read_conversations(materialize(chat.format_conversations(conversations), "examples"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All passages that an earlier document, or place, has already."""
+    return passages.repeated_passages(documents(spark, data_dir))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality measures and verdict of every document."""
     return quality.judge_documents(documents(spark, data_dir))

@@ -18,11 +18,11 @@ from changeloom.llm.batches import add_found, map_rows
 from changeloom.session import materialize
 
 #: Mean bytes of a chunk. Shorter ones than ``LEAST_CHUNK`` say little and follow their neighbours.
-MEAN_CHUNK = 48
+MEAN_CHUNK = 32
 LEAST_CHUNK = 16
 
 #: Characters of the shortest passage reported.
-LEAST_PASSAGE = 120
+LEAST_PASSAGE = 80
 
 _GEAR = np.random.default_rng(11).integers(1 << 32, size=256, dtype=np.uint32)
 

@@ -214,7 +214,8 @@ def _grouped(docs: DataFrame) -> DataFrame:
                           .agg(F.min("doc_id").alias("rep"), F.any_value("signature").alias("signature")), "classes")
     pairs = materialize(hub_members(classes), "hubs")
     involved = pairs.select(F.col("member").alias("doc_id")).distinct()
-    texts = materialize(docs.select("doc_id", "text").join(involved, "doc_id").groupBy(F.col("doc_id").alias("rep"))
+    # The ids grow with the corpus, so they are never broadcast, however few they are now.
+    texts = materialize(docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id").groupBy(F.col("doc_id").alias("rep"))
                         .agg(F.max("text").alias("text")), "texts")
     links = similar_links(differences(pairs, texts))
     components = connected_components(links).withColumnRenamed("node", "rep")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,8 +24,9 @@ from changeloom.llm.tokens import encode_documents
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
 
-#: Fillings tried before the search settles for the best packing so far.
+#: Fillings tried before the search settles for the best packing so far, and the most tried at one place.
 NODE_LIMIT = 2_000
+BRANCHES = 16
 
 Filling = dict[int, int]
 
@@ -103,8 +105,8 @@ def completions(left: Filling, capacity: int, waste: int) -> Iterator[Filling]:
 def pack_lengths(lengths: Filling, capacity: int, node_limit: int = NODE_LIMIT) -> list[tuple[Filling, int]]:
     """Pack a histogram of lengths; returns fillings (length -> number) with their copies.
 
-    The packing is optimal unless the search ends at ``node_limit``; then it is
-    the best found, never worse than best-fit decreasing. Every document is
+    The packing is the best that the search finds within ``node_limit`` steps,
+    never worse than best-fit decreasing. Every document is
     placed in either case.
     """
     lengths = {s: n for s, n in lengths.items() if n}
@@ -115,7 +117,7 @@ def pack_lengths(lengths: Filling, capacity: int, node_limit: int = NODE_LIMIT)
     left, path, wasted, nodes = dict(lengths), [], 0, 0
 
     def choices(spare: int) -> Iterator[tuple[Filling, int]]:
-        for filling in completions(left, capacity, spare):
+        for filling in list(islice(completions(left, capacity, spare), BRANCHES)):
             most = min(left[s] // n for s, n in filling.items())
             yield filling, most
             if most > 1:

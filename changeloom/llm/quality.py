@@ -79,8 +79,9 @@ def measure(docs: DataFrame) -> DataFrame:
         "symbol_ratio": F.try_divide(symbols, word_chars), "stop_word_ratio": F.try_divide(stops, n),
         "dup_line_ratio": F.try_divide(dup_lines, lines), "repeat_word_ratio": F.try_divide(F.col("_repeated"), n),
     }
-    return counted.select(*[docs[c] for c in docs.columns],
-                          F.struct(*[c.alias(name) for name, c in measures.items()]).alias("_measures"))
+    # A filter on the measures stays above the generator, so they are not computed again for it.
+    measured = F.struct(*[c.alias(name) for name, c in measures.items()])
+    return counted.select(*[docs[c] for c in docs.columns], F.explode(F.array(measured)).alias("_measures"))
 
 
 def verdict(measures: Column, thresholds: list[tuple] = THRESHOLDS) -> Column:

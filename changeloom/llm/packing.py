@@ -79,11 +79,14 @@ def completions(left: Filling, capacity: int, waste: int) -> Iterator[Filling]:
     if room in others and others[room]:
         yield {largest: 1 + (room == largest), **({room: 1} if room != largest else {})}
         return  # one document that fills the room dominates every other set
+    full = (2 << room) - 1
     reach = [1] * (len(sizes) + 1)  # bit t: the sizes from here on can sum to t
     for k in range(len(sizes) - 1, -1, -1):
-        reach[k] = reach[k + 1]
-        for _ in range(min(others[sizes[k]], room // sizes[k])):
-            reach[k] |= reach[k] << sizes[k]
+        reach[k], copies, step = reach[k + 1], min(others[sizes[k]], room // sizes[k]), 1
+        while copies:  # 1, 2, 4, ... copies at once make up every number of them
+            step = min(step, copies)
+            reach[k] |= reach[k] << step * sizes[k] & full
+            copies, step = copies - step, 2 * step
 
     def fill(first: int, total: int) -> Iterator[Filling]:
         for k in range(first, len(sizes)):

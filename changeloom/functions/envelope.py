@@ -39,6 +39,14 @@ def envelope_schema(spec: TableSpec, image_as_text: bool = False) -> T.StructTyp
     ])
 
 
+STRICT = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
+
+def ends_as_object(value: Column) -> Column:
+    """Whether nothing but white space follows the last brace; the parser itself ignores what follows."""
+    return F.rtrim(F.translate(value, "\t\r\n", "   ")).endswith("}")
+
+
 def parse_json_object(value: Column, schema: T.StructType) -> tuple[Column, Column]:
     """Parse ``value`` with ``schema`` (which must hold a ``_corrupt`` field).
 
@@ -46,10 +54,10 @@ def parse_json_object(value: Column, schema: T.StructType) -> tuple[Column, Colu
     JSON object. The flag costs a second scan of the text only for the rare
     records whose parse reported a problem.
     """
-    parsed = F.from_json(value, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    is_object = (F.when(parsed.isNull(), F.lit(False))
+    parsed = F.from_json(value, schema, STRICT)
+    is_object = (F.when(parsed.isNull() | ~ends_as_object(value), F.lit(False))
                  .when(parsed[CORRUPT].isNull(), F.lit(True))
-                 .otherwise(F.json_object_keys(value).isNotNull()))
+                 .otherwise(F.json_object_keys(value).isNotNull() & ~value.rlike("^\\s*\\{\\s*'")))
     return parsed, is_object
 
 
@@ -68,9 +76,25 @@ def rounded_ms(ts: Column) -> Column:
     return F.round(ts).try_cast("bigint")
 
 
+def exact_decimal(text: Column) -> Column:
+    """A JSON number as DECIMAL(38, 9); NULL if it is none or has digits beyond that."""
+    value, finer = text.try_cast("decimal(38,9)"), text.try_cast("decimal(38,20)")
+    lost = F.when(text.rlike("[eE]"), F.coalesce(value != finer, F.lit(False))) \
+        .otherwise(text.rlike("\\.\\d{9}\\d*[1-9]"))
+    return F.when(~lost, value)
+
+
 def typed(text: Column, dtype: T.DataType) -> Column:
+    """The text of a JSON value as ``dtype``, NULL if it does not fit.
+
+    A whole number may be written with a fraction of zeros or an exponent
+    (``5.0``, ``1e3``); one with another fraction is no whole number.
+    """
     if isinstance(dtype, T.StringType):
         return text
+    if isinstance(dtype, T.IntegralType):
+        number = exact_decimal(text)
+        return F.coalesce(text.try_cast(dtype), F.when(number == F.floor(number), number.try_cast(dtype)))
     return text.try_cast(dtype)
 
 
@@ -114,11 +138,11 @@ def decode_changes(records: DataFrame, spec: TableSpec, keep: tuple[str, ...] =
     again with every leaf as text, cast with ``try_cast`` and checked.
     """
     fast = F.from_json(F.col("msg_value"), typed_envelope_schema(spec),
-                       {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+                       STRICT)
     cols = ["kafka_partition", "kafka_offset", "msg_value"] + [k for k in keep if k != "msg_value"]
     staged = parsed_once(records, fast, "_f", cols)
     f = F.col("_f")
-    clean = f.isNotNull() & f[CORRUPT].isNull()
+    clean = f.isNotNull() & f[CORRUPT].isNull() & ends_as_object(F.col("msg_value"))
     slow_env, slow_is_object = parse_json_object(F.col("msg_value"), envelope_schema(spec))
     # The text parse runs only for records the typed parse flagged.
     staged = parsed_once(staged, F.when(~clean, F.struct(slow_env.alias("env"), slow_is_object.alias("ok"))),

@@ -17,9 +17,9 @@ from changeloom.operators.topics import json_value
 from changeloom.spec import TableSpec
 
 
-def effective_op(wire_op: Column) -> Column:
-    """The wire op with snapshot reads ('r') taken as creates; other ops are not changes."""
-    return F.when(wire_op == "r", F.lit("c")).when(wire_op.isin("c", "u", "d"), wire_op)
+def effective_op(wire_op: Column, image_op: Column) -> Column:
+    """The wire op with snapshot reads ('r') taken as creates; any other gives way to the images' own op."""
+    return F.when(wire_op == "r", F.lit("c")).when(wire_op.isin("c", "u", "d"), wire_op).otherwise(image_op)
 
 
 def before_image(log: DataFrame, spec: TableSpec, stamp: str = "updated_at",
@@ -33,7 +33,7 @@ def before_image(log: DataFrame, spec: TableSpec, stamp: str = "updated_at",
     """
     key = spec.keys[0]
     time_ms = time_ms if time_ms is not None else F.unix_millis(F.col("msg_ts"))
-    x = (log.withColumn("op", effective_op(F.col("wire_op"))).filter(F.col("op").isNotNull())
+    x = (log.withColumn("op", effective_op(F.col("wire_op"), F.col("op")))
          .withColumn("_lk", F.when(F.col("op") == "d", F.col(f"before_{key}")).otherwise(F.col(f"after_{key}"))))
     stamped = F.struct(*[(F.col("ts_ms") if c == stamp else F.col(f"after_{c}")).alias(c) for c in spec.names])
     x = carry_before(x, ["_lk"], time_ms, ["seq", "kafka_partition"],

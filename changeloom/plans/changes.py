@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.operators import changelog as cl
 from changeloom.operators import versions as vr
-from changeloom.session import new_work_dir
+from changeloom.session import materialize, new_work_dir
 from changeloom.sources import distinct_records, read_topic
 from changeloom.spec import POSTS, TAGS, TableSpec
 
@@ -51,8 +51,8 @@ def tags_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid posts change records with the first check each failed."""
-    return cl.change_rejects(topic_records(spark, data_dir), POSTS)
+    """Invalid posts change records with the first check each failed, written to a quarantine table."""
+    return materialize(cl.change_rejects(topic_records(spark, data_dir), POSTS), "posts_quarantine")
 
 
 def envelope_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,9 +116,10 @@ def resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         streams = [_stream(spark, data_dir, t).select("topic", "kafka_partition", "kafka_offset") for t in TOPIC_TABLES]
         return streams[0].unionByName(streams[1]).unionByName(streams[2])
 
-    for q in jobs.resume_groups(positions, records, work):
+    queries = jobs.resume_groups(positions, records, work)
+    for q in queries:
         _run(q)
-    return jobs.read_group_reads(spark, work)
+    return jobs.read_group_reads(spark, work, len(queries))
 
 
 def rebuild_tables(spark: SparkSession, data_dir: str) -> DataFrame:

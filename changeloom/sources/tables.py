@@ -34,25 +34,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the input has fewer partitions than cores.
-
-    Decoding JSON is the costly step of every job; an archive stored as a few
-    large row groups would otherwise be decoded by a few tasks. Large inputs
-    already split into enough partitions and pass through unchanged.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def read_topic(spark: SparkSession, data_dir: str, name: str, topic: str | None = None) -> DataFrame:
     """Read a topic archive; ``topic`` keeps one topic (the filter reaches the scan)."""
     df = read_table(spark, data_dir, name)
     if topic is not None:
         df = df.filter(F.col("topic") == topic)
-    return spread_if_narrow(df)
+    return df
 
 
 def distinct_records(df: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -40,19 +40,9 @@ from changeloom.streaming import sinks
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def distinct_stream(stream: DataFrame, within: str | None = None) -> DataFrame:
-    """Each record once, however often the source delivers it.
-
-    By default the checkpointed state keeps every record id seen, which is
-    exact for any delivery order. When copies of a record are known to arrive
-    within a bounded broker-time delay, ``within`` (say ``"6 hours"``) bounds
-    that state with a watermark on ``msg_ts`` instead; records further behind
-    the watermark than that delay would then be dropped, so only use it for
-    sources read in offset order (broker time grows with the offset).
-    """
-    if within is None:
-        return stream.dropDuplicates(RECORD_ID)
-    return stream.withWatermark("msg_ts", within).dropDuplicatesWithinWatermark(RECORD_ID)
+def distinct_stream(stream: DataFrame) -> DataFrame:
+    """Each record once, however often and however late the source delivers it."""
+    return stream.dropDuplicates(RECORD_ID)
 
 
 def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -141,7 +131,7 @@ def create_replication_tables(spark: SparkSession, spec: TableSpec, root: str) -
 
 
 def replicate(stream: DataFrame, spec: TableSpec, root: str, checkpoint: str,
-              available_now: bool = True, dedupe_within: str | None = None) -> StreamingQuery:
+              available_now: bool = True) -> StreamingQuery:
     """Raw records -> raw archive, change log, quarantine and version rows, per batch.
 
     Each batch is decoded once and cached while its four outputs are written.
@@ -166,7 +156,7 @@ def replicate(stream: DataFrame, spec: TableSpec, root: str, checkpoint: str,
             decoded.unpersist()
             batch.unpersist()
 
-    return _start(distinct_stream(stream, dedupe_within).writeStream.foreachBatch(run), checkpoint, available_now)
+    return _start(distinct_stream(stream).writeStream.foreachBatch(run), checkpoint, available_now)
 
 
 def read_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -383,8 +373,8 @@ def rebuild_images_stream(stream: DataFrame, spec: TableSpec, stamp: str = "upda
     """
     key = spec.keys[0]
     decoded = decode_changes(stream.filter(F.col("msg_value").isNotNull()), spec)
-    valid = decoded.filter(F.col("reason").isNull()).withColumn("op", effective_op(F.col("wire_op"))) \
-        .filter(F.col("op").isNotNull())
+    valid = decoded.filter(F.col("reason").isNull()).withColumn(
+        "op", effective_op(F.col("wire_op"), F.col("op")))
     after = F.to_json(F.struct(*[F.col(f"after_{c}").alias(c) for c in spec.names]), {"ignoreNullFields": "false"})
     lookup = F.when(F.col("op") == "d", F.col(f"before_{key}")).otherwise(F.col(f"after_{key}"))
     staged = valid.select(lookup.alias("_lk"), "kafka_partition", "seq", "ts_ms", "op",
@@ -448,5 +438,12 @@ def resume_groups(positions: DataFrame, records: Callable[[], DataFrame], root:
     return started
 
 
-def read_group_reads(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/reads").drop("group")
+def read_group_reads(spark: SparkSession, root: str, groups: int) -> DataFrame:
+    """The records of all groups, each folder read through its own commit log.
+
+    A file that a failed attempt left behind is in no log and is not read.
+    """
+    schema = "group_id string, topic string, kafka_partition int, kafka_offset long"
+    none = spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName,
+                  [spark.read.schema(schema).parquet(f"{root}/reads/group={i}") for i in range(groups)], none)

@@ -185,15 +185,6 @@ def test_widened_spec_reparses_retained_records_and_restarts(spark, scratch):
     assert got == {1: ("a2", 3, 9), 2: ("b2", None, 4)}
 
 
-def test_bounded_dedupe_state_gives_the_same_tables(spark, scratch):
-    df = feed(spark)
-    src = f"{scratch}/in"
-    write_parts(df, src, 3)
-    run(jobs.replicate(stream_of(spark, src), POSTS, f"{scratch}/a", f"{scratch}/ck_a"))
-    run(jobs.replicate(stream_of(spark, src), POSTS, f"{scratch}/b", f"{scratch}/ck_b", dedupe_within="1 day"))
-    assert rows(jobs.read_versions(spark, f"{scratch}/a")) == rows(jobs.read_versions(spark, f"{scratch}/b"))
-
-
 def test_compaction_skips_a_batch_still_being_written(spark, scratch):
     df = feed(spark)
     src, out, ck = f"{scratch}/in", f"{scratch}/tables", f"{scratch}/ck"
@@ -238,7 +229,7 @@ def test_consumer_groups_resume_from_their_own_checkpoints(spark, scratch):
     os.rename(f"{hidden}/{os.path.basename(staged[-1])}", staged[-1])
     for q in jobs.resume_groups(positions, records, root):
         run(q)
-    got = collections.Counter((r.group_id, r.kafka_offset) for r in jobs.read_group_reads(spark, root).collect())
+    got = collections.Counter((r.group_id, r.kafka_offset) for r in jobs.read_group_reads(spark, root, 2).collect())
     offs = sorted({r.kafka_offset for r in df.collect()})
     want = collections.Counter([("a", o) for o in offs] + [("b", o) for o in offs if o >= 110])
     assert got == want

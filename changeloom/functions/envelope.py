@@ -106,16 +106,6 @@ def _cast_fails(image: Column, spec: TableSpec) -> Column:
     return image.isNotNull() & reduce(lambda a, b: a | b, checks)
 
 
-def _lacks_key(image: Column, spec: TableSpec) -> Column:
-    missing = reduce(lambda a, b: a | b, [image[k].isNull() for k in spec.keys])
-    return image.isNotNull() & missing
-
-
-def op_from_images(before: Column, after: Column) -> Column:
-    """'c' without a before-image, 'd' without an after-image, else 'u'."""
-    return F.when(before.isNull(), F.lit("c")).when(after.isNull(), F.lit("d")).otherwise(F.lit("u"))
-
-
 def typed_envelope_schema(spec: TableSpec) -> T.StructType:
     return T.StructType([
         T.StructField("before", spec.row_schema()),

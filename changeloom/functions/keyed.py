@@ -30,47 +30,41 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str | Column], pa
             .select(*keys, *[F.col("_w")[p].alias(p) for p in payload]))
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+# Positions (offsets, say) in one chunk of an ordered scan.
+CHUNK_WIDTH = 1_000_000
 
 
-# Rows per (key, chunk) that the ordered scans aim at for hot keys, and the most
-# hot keys given their own chunk width (the hottest first; any other key keeps
-# the default width, which changes balance, never results).
-HOT_KEY_ROWS = 1_000_000
-MAX_HOT_KEYS = 100_000
-
-
-def carry_before(df: DataFrame, keys: list[str], time_ms: Column, order: list[str], value: Column,
-                 how: str = "last", out: str = "_carry", width_ms: int = 3_600_000,
-                 hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def carry_before(df: DataFrame, keys: list[str], position: Column, order: list[str], value: Column,
+                 how: str = "last", out: str = "_carry", width: int = CHUNK_WIDTH,
+                 hot_rows: int | None = None) -> DataFrame:
     """For each row, fold ``value`` over the earlier rows of its key.
 
     ``how="last"`` gives the last non-null value among rows strictly before the
-    row in ``order``; ``how="max"`` gives their maximum. ``time_ms`` must not
-    decrease along ``order`` within a key (a record time, say). Keys must not
-    be NULL.
+    row in ``order``; ``how="max"`` gives their maximum. ``position`` is a number
+    that must not decrease along ``order`` within a key. Keys must not be NULL.
 
     A window over the key alone would send every row of a hot key to one task.
-    Instead each key's rows are cut into chunks of time (narrower for hot
-    keys, see ``HOT_KEY_ROWS``). A partial aggregate summarises each chunk
-    (only summaries cross the network), a small window over the summaries
-    carries values across chunks, and the rows are shuffled once by
-    (key, chunk): the join with the carried values and the row-level window
-    both run on that partitioning.
+    Instead each key's rows are cut into chunks of ``width`` positions. Offsets
+    are dense, so a chunk of them is bounded by itself. Where many rows may
+    share a span of positions (times, say), ``hot_rows`` narrows the chunks of
+    each key with more rows than that, at the price of one more aggregate.
+
+    A partial aggregate summarises each chunk (only summaries cross the
+    network), a small window over the summaries carries values across chunks,
+    and the rows are shuffled once by (key, chunk): the join with the carried
+    values and the row-level window both run on that partitioning.
     """
     if how not in ("last", "max"):
         raise ValueError(how)
-    stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(time_ms).alias("_t0"),
-                                   F.max(time_ms).alias("_t1"))
-             .filter(F.col("_n") > hot_rows).orderBy(F.col("_n").desc()).limit(MAX_HOT_KEYS)
-             .select(*keys, F.greatest(F.lit(1), F.floor((F.col("_t1") - F.col("_t0") + 1) * hot_rows / F.col("_n")))
-                     .alias("_w")))
-    width = F.coalesce(F.col("_w"), F.lit(width_ms))
+    chunk_width = F.lit(width)
+    if hot_rows is not None:
+        n, span = F.count(F.lit(1)), F.max(position) - F.min(position) + 1
+        hot = (df.groupBy(*keys).agg(n.alias("_n"), span.alias("_span")).filter(F.col("_n") > hot_rows)
+               .select(*keys, F.greatest(F.lit(1), F.floor(F.col("_span") * hot_rows / F.col("_n"))).alias("_w")))
+        df = df.join(hot, keys, "left")
+        chunk_width = F.coalesce(F.col("_w"), chunk_width)
     group = keys + ["_chunk"]
-    base = (df.join(F.broadcast(stats), keys, "left")
-            .withColumn("_chunk", F.floor(time_ms / width)).drop("_w")
-            .withColumn("_val", value))
+    base = df.withColumn("_chunk", F.floor(position / chunk_width)).drop("_w").withColumn("_val", value)
     if how == "last":
         ordered = F.struct(*[F.col(o) for o in order])
         summary = base.groupBy(*group).agg(

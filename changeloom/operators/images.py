@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.keyed import carry_before
+from changeloom.functions.keyed import CHUNK_WIDTH, carry_before
 from changeloom.operators.topics import json_value
 from changeloom.spec import TableSpec
 
@@ -23,21 +23,19 @@ def effective_op(wire_op: Column, image_op: Column) -> Column:
 
 
 def before_image(log: DataFrame, spec: TableSpec, stamp: str = "updated_at",
-                 time_ms: Column | None = None, **scan_options) -> DataFrame:
+                 width: int = CHUNK_WIDTH) -> DataFrame:
     """Log rows with rebuilt before-images, after-images stamped with ``ts_ms``.
 
-    ``log`` holds the change-log columns plus ``wire_op``; ``time_ms`` must not
-    decrease with ``seq`` within a key (default: the broker time ``msg_ts``,
-    which grows with the offset). The per-key lookup is a chunked ordered scan
-    (``functions.keyed.carry_before``), so a hot key spreads over tasks.
+    ``log`` holds the change-log columns plus ``wire_op``. The per-key lookup is an
+    ordered scan in chunks of ``width`` offsets (``functions.keyed.carry_before``),
+    so a hot key spreads over tasks.
     """
     key = spec.keys[0]
-    time_ms = time_ms if time_ms is not None else F.unix_millis(F.col("msg_ts"))
     x = (log.withColumn("op", effective_op(F.col("wire_op"), F.col("op")))
          .withColumn("_lk", F.when(F.col("op") == "d", F.col(f"before_{key}")).otherwise(F.col(f"after_{key}"))))
     stamped = F.struct(*[(F.col("ts_ms") if c == stamp else F.col(f"after_{c}")).alias(c) for c in spec.names])
-    x = carry_before(x, ["_lk"], time_ms, ["seq", "kafka_partition"],
-                     F.when(F.col("op").isin("c", "u"), stamped), how="last", out="_stored", **scan_options)
+    x = carry_before(x, ["_lk"], F.col("seq"), ["seq", "kafka_partition"],
+                     F.when(F.col("op").isin("c", "u"), stamped), how="last", out="_stored", width=width)
     stored = F.col("_stored")
 
     def before_col(c: str) -> Column:

@@ -16,7 +16,9 @@ from changeloom.functions.keyed import carry_before
 from changeloom.functions.times import utc_hour
 from changeloom.spec import TableSpec
 
-HOUR_MS = 3_600_000
+# Chunks of the version lookup: an hour of versions, less for keys with more rows than this.
+CHUNK_MS = 3_600_000
+HOT_KEY_ROWS = 1_000_000
 
 
 def _has_before_key(spec: TableSpec):
@@ -75,7 +77,8 @@ def sign_collapse(signed: DataFrame, spec: TableSpec) -> DataFrame:
     return out.filter(F.col("net") > 0).select(*spec.keys, *[F.col("_p")[c].alias(c) for c in payload], "net")
 
 
-def versioned_collapse(log: DataFrame, spec: TableSpec, **scan_options) -> DataFrame:
+def versioned_collapse(log: DataFrame, spec: TableSpec, width_ms: int = CHUNK_MS,
+                       hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Cancel rows of opposite sign on equal (key, version).
 
     A -1 row carries the version of the +1 row it cancels: the latest +1 row of
@@ -92,7 +95,7 @@ def versioned_collapse(log: DataFrame, spec: TableSpec, **scan_options) -> DataF
         *[F.when(plus, F.col(c)).alias(f"_img_{c}") for c in rest])
     scanned = carry_before(scan, list(spec.keys), F.col("t"),
                            ["t", "seq", "kind", "kafka_partition"], F.col("pv"), how="last", out="cancels",
-                           **scan_options)
+                           width=width_ms, hot_rows=hot_rows)
     rows = scanned.filter((F.col("kind") == 1) | F.col("cancels").isNotNull()).select(
         *spec.keys, F.when(F.col("kind") == 1, F.col("pv")).otherwise(F.col("cancels")).alias("version"),
         F.when(F.col("kind") == 1, F.lit(1)).otherwise(F.lit(-1)).alias("sign"),

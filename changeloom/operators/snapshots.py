@@ -17,11 +17,6 @@ from pyspark.sql import types as T
 from changeloom.spec import TableSpec
 
 
-def _rows_differ(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    same = reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-    return ~same
-
-
 def change_capture(old: DataFrame, new: DataFrame, spec: TableSpec, ts_ms: Column) -> DataFrame:
     """Changes that turn ``old`` into ``new``, one per differing key.
 

@@ -34,8 +34,8 @@ def wire_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_before_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = topic_records(spark, data_dir, columns=("msg_value", "msg_ts"))
-    log = materialize(cl.changelog_with_wire_op(records, POSTS, keep=("msg_ts",)), "posts_log")
+    records = topic_records(spark, data_dir, columns=("msg_value",))
+    log = materialize(cl.changelog_with_wire_op(records, POSTS), "posts_log")
     return im.before_image(log, POSTS)
 
 

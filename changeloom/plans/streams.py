@@ -68,7 +68,7 @@ def changelog_append(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "posts_changelog")
     _run(jobs.append_change_log(_stream(spark, data_dir, CHANGES, POSTS.topic), POSTS, f"{work}/log",
                                 f"{work}/rejects", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/log").drop("batch_id")
+    return jobs.read_change_log(spark, POSTS, f"{work}/log")
 
 
 def replicate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +141,9 @@ def rebuild_generation(spark: SparkSession, records: DataFrame, spec, root: str)
 
     _, folder = sinks.new_generation(spark, root)
     log = cl.changelog_flatten(distinct_records(records.filter(F.col("topic") == spec.topic), ("msg_value",)), spec)
-    (sinks.with_event_date(log).withColumn("batch_id", F.lit(-1))
-     .write.partitionBy("event_date", "batch_id").parquet(f"{folder}/log"))
-    log_back = spark.read.parquet(f"{folder}/log").drop("event_date", "batch_id")
+    sinks.overwrite_partitions(sinks.with_event_date(log).withColumn("batch_id", F.lit(-1)), f"{folder}/log",
+                               ["event_date", "batch_id"], ["ts_ms", "seq"])
+    log_back = jobs.read_change_log(spark, spec, f"{folder}/log").drop("event_date")
     vr.version_rows(log_back, spec).write.parquet(f"{folder}/versions/batch_id=-1")
     versions = spark.read.parquet(f"{folder}/versions").drop("batch_id")
     vr.current_state(versions, spec).write.parquet(f"{folder}/current")

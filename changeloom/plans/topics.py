@@ -105,8 +105,8 @@ def lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = topic_records(spark, data_dir, columns=("msg_value", "msg_ts"))
-    log = materialize(cl.changelog_with_wire_op(records, POSTS, keep=("msg_ts",)), "posts_log")
+    records = topic_records(spark, data_dir, columns=("msg_value",))
+    log = materialize(cl.changelog_with_wire_op(records, POSTS), "posts_log")
     return mon.late_arrivals(log)
 
 

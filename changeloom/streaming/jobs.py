@@ -20,7 +20,7 @@ from functools import partial, reduce
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -77,6 +77,24 @@ def materialized_view(stream: DataFrame, transform: Callable[[DataFrame], DataFr
     return _start(result.writeStream.format("parquet").option("path", target), checkpoint, available_now)
 
 
+def log_schema(spec: TableSpec) -> T.StructType:
+    """Columns of a stored change log. Reading with them works while the log is still empty."""
+    own = {"kafka_partition": T.IntegerType(), "seq": T.LongType(), "ts_ms": T.LongType(), "op": T.StringType()}
+    fields = [T.StructField(c, own[c] if c in own else spec.type_of(c.split("_", 1)[1])) for c in log_columns(spec)]
+    return T.StructType([*fields, T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.IntegerType())])
+
+
+def create_change_log(spark: SparkSession, spec: TableSpec, log_root: str) -> None:
+    """Create an empty change log unless one is there."""
+    if not sinks.path_exists(spark, log_root):
+        spark.createDataFrame([], log_schema(spec)).write.partitionBy("event_date", "batch_id").parquet(log_root)
+
+
+def read_change_log(spark: SparkSession, spec: TableSpec, log_root: str) -> DataFrame:
+    """The change log stored under ``log_root``, with each change's ``event_date``."""
+    return spark.read.schema(log_schema(spec)).parquet(log_root).drop("batch_id")
+
+
 def append_change_log(stream: DataFrame, spec: TableSpec, log_root: str, rejects_root: str,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append valid changes to a log partitioned by event date, sorted by ts_ms.
@@ -85,6 +103,8 @@ def append_change_log(stream: DataFrame, spec: TableSpec, log_root: str, rejects
     writes partitions ``event_date=D/batch_id=N`` through dynamic overwrite, so
     late changes land under their own date and a retry replaces its own files.
     """
+    create_change_log(stream.sparkSession, spec, log_root)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_changes(batch.filter(F.col("msg_value").isNotNull()), spec, keep=("msg_value",)).persist()
         try:
@@ -111,10 +131,6 @@ def replication_tables(root: str) -> dict[str, str]:
 def create_replication_tables(spark: SparkSession, spec: TableSpec, root: str) -> dict[str, str]:
     """Create the raw, log, quarantine and version tables if they are missing."""
     t = replication_tables(root)
-    log_schema = T.StructType([T.StructField(c, T.IntegerType() if c == "kafka_partition" else
-                                             (T.LongType() if c in ("seq", "ts_ms") else
-                                              (T.StringType() if c == "op" else spec.type_of(c.split("_", 1)[1]))))
-                               for c in log_columns(spec)] + [T.StructField("event_date", T.DateType())])
     version_schema = T.StructType([T.StructField("kafka_partition", T.IntegerType()), T.StructField("seq", T.LongType())]
                                   + [T.StructField(c, dt) for c, dt in spec.columns]
                                   + [T.StructField("version", T.LongType()), T.StructField("deleted", T.IntegerType())])
@@ -124,9 +140,7 @@ def create_replication_tables(spark: SparkSession, spec: TableSpec, root: str) -
     sinks.ensure_table(spark, t["raw"], RAW_TOPIC_SCHEMA)
     sinks.ensure_table(spark, t["rejects"], reject_schema)
     sinks.ensure_table(spark, t["versions"], version_schema)
-    if not sinks.path_exists(spark, t["log"]):
-        spark.createDataFrame([], log_schema).withColumn("batch_id", F.lit(-1)).write \
-            .partitionBy("event_date", "batch_id").parquet(t["log"])
+    create_change_log(spark, spec, t["log"])
     return t
 
 
@@ -204,8 +218,8 @@ def compact_replication(spark: SparkSession, spec: TableSpec, root: str, purge_b
     return last
 
 
-def read_log(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(replication_tables(root)["log"]).drop("batch_id")
+def read_log(spark: SparkSession, spec: TableSpec, root: str) -> DataFrame:
+    return read_change_log(spark, spec, replication_tables(root)["log"])
 
 
 def current_state_of(spark: SparkSession, spec: TableSpec, root: str, view: str | None = None) -> DataFrame:
@@ -262,39 +276,54 @@ def read_char_counts(spark: SparkSession, root: str) -> DataFrame:
 # Keyed upserts
 
 
-def posts_merge_order() -> list:
+def replica_columns(spec: TableSpec) -> tuple[list[str], list[str]]:
+    """The key columns of a replica and its other columns."""
+    keys = list(spec.keys)
+    return keys, [c for c in vr.version_columns(spec) if c not in keys]
+
+
+def replica_order() -> list[Column]:
     return [F.col("version"), F.col("seq"), 1 - F.col("deleted"), F.col("kafka_partition")]
 
 
 def upsert_replica(stream: DataFrame, spec: TableSpec, initial: DataFrame, root: str, checkpoint: str,
-                   buckets: int = 16, available_now: bool = True) -> StreamingQuery:
+                   fold_every: int = 10, available_now: bool = True) -> StreamingQuery:
     """Merge each batch of changes into a keyed replica table, starting from ``initial``.
 
     ``initial`` holds version rows (see ``versions.snapshot_versions``). A change
     replaces a row only when it wins (higher version, then seq, then live).
+    ``fold_every`` is the number of batches after which the table is written anew.
     """
     spark = stream.sparkSession
-    keys = list(spec.keys)
-    payload = [c for c in vr.version_columns(spec) if c not in keys]
-    target, staging = f"{root}/table", f"{root}/staging"
-    mg.init_target(spark, initial.select(*keys, *payload), target, keys, buckets)
+    keys, payload = replica_columns(spec)
+    mg.init_target(spark, initial.select(*keys, *payload), root)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_changes(batch.filter(F.col("msg_value").isNotNull()), spec)
         log = decoded.filter(F.col("reason").isNull()).select(*log_columns(spec))
-        mg.merge_batch(spark, vr.version_rows(log, spec), target, staging, batch_id, keys,
-                       posts_merge_order(), payload, buckets)
+        mg.merge_batch(spark, vr.version_rows(log, spec), root, batch_id, keys, replica_order(), payload, fold_every)
 
     return _start(distinct_stream(stream).writeStream.foreachBatch(run), checkpoint, available_now)
 
 
 def read_replica(spark: SparkSession, spec: TableSpec, root: str) -> DataFrame:
-    return (spark.read.parquet(f"{root}/table").filter(F.col("deleted") == 0)
-            .select(*spec.names, "version"))
+    keys, payload = replica_columns(spec)
+    rows = mg.read_merged(spark, root, keys, replica_order(), payload)
+    return rows.filter(F.col("deleted") == 0).select(*spec.names, "version")
+
+
+def device_columns(spec: TableSpec) -> tuple[list[str], list[str]]:
+    """The key columns of a device table and its other columns."""
+    keys = list(spec.keys)
+    return keys, [c for c in spec.names if c not in keys] + ["updated", "kafka_offset", "kafka_partition", "deleted"]
+
+
+def device_order() -> list[Column]:
+    return [F.col("updated"), F.col("kafka_offset"), F.col("kafka_partition")]
 
 
 def sync_devices(stream: DataFrame, root: str, checkpoint: str, spec: TableSpec = DEVICES,
-                 buckets: int = 16, available_now: bool = True) -> StreamingQuery:
+                 fold_every: int = 10, available_now: bool = True) -> StreamingQuery:
     """Keep a device table in sync from its changefeed; resolved marks are skipped.
 
     A change replaces a row only with a higher ``updated`` (then offset), so
@@ -302,26 +331,24 @@ def sync_devices(stream: DataFrame, root: str, checkpoint: str, spec: TableSpec
     hidden markers.
     """
     spark = stream.sparkSession
-    keys = list(spec.keys)
-    payload = [c for c in spec.names if c not in keys] + ["updated", "kafka_offset", "kafka_partition", "deleted"]
-    target, staging = f"{root}/table", f"{root}/staging"
+    keys, payload = device_columns(spec)
     empty = spark.createDataFrame([], T.StructType(
         [T.StructField(c, t) for c, t in spec.columns] +
         [T.StructField("updated", T.DecimalType(38, 10)), T.StructField("kafka_offset", T.LongType()),
          T.StructField("kafka_partition", T.IntegerType()), T.StructField("deleted", T.IntegerType())]))
-    mg.init_target(spark, empty, target, keys, buckets)
-    order = [F.col("updated"), F.col("kafka_offset"), F.col("kafka_partition")]
+    mg.init_target(spark, empty.select(*keys, *payload), root)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         rows = changefeed_parse(batch, spec).withColumn("deleted", (F.col("op") == "d").cast("int"))
-        mg.merge_batch(spark, rows.select(*keys, *payload), target, staging, batch_id, keys, order, payload, buckets)
+        mg.merge_batch(spark, rows.select(*keys, *payload), root, batch_id, keys, device_order(), payload, fold_every)
 
     return _start(distinct_stream(stream).writeStream.foreachBatch(run), checkpoint, available_now)
 
 
 def read_devices(spark: SparkSession, root: str, spec: TableSpec = DEVICES) -> DataFrame:
-    return (spark.read.parquet(f"{root}/table").filter(F.col("deleted") == 0)
-            .select(*spec.names, F.col("updated").alias("version")))
+    keys, payload = device_columns(spec)
+    rows = mg.read_merged(spark, root, keys, device_order(), payload)
+    return rows.filter(F.col("deleted") == 0).select(*spec.names, F.col("updated").alias("version"))
 
 
 # ---------------------------------------------------------------------------

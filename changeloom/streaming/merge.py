@@ -1,57 +1,60 @@
-"""Merging micro-batches into a keyed table in place.
-
-The target is partitioned into hash buckets of the key. A batch is reduced to
-one winning row per key, merged only with the buckets it touches, and those
-buckets are replaced through dynamic partition overwrite. The merge keeps the
-greater row by a fixed order, so running it twice gives the same table, and
-delete markers stay in the table (hidden from readers) so that a late, older
-change can never bring a deleted key back.
+"""A keyed table that takes in micro-batches and survives a crash at any point.
+
+The table is a *base* with one row per key plus the change sets merged since:
+each batch is reduced to one winning row per key and written as a change set of
+its own, so a batch writes as much as it changed, not the whole table. Readers
+merge base and change sets by the same fixed order, and every few batches the
+merged rows become a new base. Nothing that readers use is ever overwritten:
+
+    base/covers=N       all batches up to N, one row per key (-1: the initial rows)
+    changes/batch_id=N  the winners of batch N
+
+A folder counts once its write has committed, so a retry after a crash finds
+the table as it was before the batch. Delete markers stay in the table (hidden
+from readers) so that a late, older change can never bring a deleted key back.
+The table and the stream's checkpoint belong together: start both afresh or
+neither.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changeloom.functions.keyed import latest_per_key
-from changeloom.streaming.sinks import overwrite_batch, path_exists
+from changeloom.streaming.sinks import committed_numbers, latest_numbered, overwrite_batch, path_exists
 
-BUCKET = "bucket"
 
+def init_target(spark: SparkSession, rows: DataFrame, root: str) -> None:
+    """Write the initial rows, unless a table is there whose first write has committed."""
+    if not path_exists(spark, f"{root}/base/covers=-1/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(f"{root}/base/covers=-1")
 
-def bucket_of(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
+def read_merged(spark: SparkSession, root: str, keys: list[str], order: list[Column], payload: list[str],
+                upto: int | None = None) -> DataFrame:
+    """One row per key, delete markers included, after the last batch (or after batch ``upto``)."""
+    below = None if upto is None else upto + 1
+    covers = latest_numbered(spark, f"{root}/base", "covers", below=below)
+    base = spark.read.parquet(f"{root}/base/covers={covers}")
+    later = [n for n in committed_numbers(spark, f"{root}/changes", "batch_id")
+             if n > covers and (upto is None or n <= upto)]
+    if not later:
+        return base
+    changes = spark.read.schema(base.schema).parquet(*[f"{root}/changes/batch_id={n}" for n in later])
+    return latest_per_key(base.unionByName(changes), keys, order, payload)
 
-def init_target(spark: SparkSession, rows: DataFrame, root: str, keys: list[str], buckets: int) -> None:
-    """Write the initial table (bucketed) unless the target already exists."""
-    if path_exists(spark, root):
-        return
-    # An empty schema-only partition keeps the table readable before any row lands.
-    rows.limit(0).write.parquet(f"{root}/{BUCKET}=-1")
-    (rows.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("append")
-     .partitionBy(BUCKET).parquet(root))
 
+def merge_batch(spark: SparkSession, rows: DataFrame, root: str, batch_id: int, keys: list[str],
+                order: list[Column], payload: list[str], fold_every: int) -> None:
+    """Merge the rows of one batch into the table; a batch merged before changes nothing.
 
-def merge_batch(spark: SparkSession, rows: DataFrame, root: str, staging: str, batch_id: int,
-                keys: list[str], order: list[Column], payload: list[str], buckets: int) -> None:
-    """Merge ``rows`` into the bucketed table at ``root``.
-
-    Only the touched buckets (at most ``buckets`` small integers) reach the
-    driver; their merged contents are staged under ``staging/batch_id=N`` and
-    then swapped in, so the table is never read and written by one job.
+    The rows of such a batch are still read, since the stream's own state is
+    committed by reading them.
     """
-    winners = latest_per_key(rows.withColumn(BUCKET, bucket_of(keys, buckets)), keys + [BUCKET], order, payload)
-    winners = winners.persist()
-    try:
-        touched = [r[BUCKET] for r in winners.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        current = spark.read.parquet(root).filter(F.col(BUCKET).isin(touched)).select(*keys, BUCKET, *payload)
-        merged = latest_per_key(current.unionByName(winners), keys + [BUCKET], order, payload)
-        overwrite_batch(merged, staging, batch_id)
-    finally:
-        winners.unpersist()
-    staged = spark.read.parquet(f"{staging}/batch_id={batch_id}")
-    (staged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(root))
+    if path_exists(spark, f"{root}/changes/batch_id={batch_id}/_SUCCESS"):
+        rows.write.format("noop").mode("overwrite").save()
+    else:
+        overwrite_batch(latest_per_key(rows, keys, order, payload), f"{root}/changes", batch_id)
+    if (batch_id + 1) % fold_every == 0 and not path_exists(spark, f"{root}/base/covers={batch_id}/_SUCCESS"):
+        (read_merged(spark, root, keys, order, payload, upto=batch_id)
+         .write.mode("overwrite").parquet(f"{root}/base/covers={batch_id}"))

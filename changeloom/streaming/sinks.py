@@ -56,13 +56,15 @@ def overwrite_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
-def overwrite_partitions(df: DataFrame, root: str, partition_by: list[str], sort_by: list[str] | None = None) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
-    w = df.repartition(*partition_by)
-    if sort_by:
-        w = w.sortWithinPartitions(*partition_by, *sort_by)
-    (w.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(root))
+def overwrite_partitions(df: DataFrame, root: str, partition_by: list[str], sort_by: list[str]) -> None:
+    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite).
+
+    Rows are dealt to tasks in ranges of ``partition_by`` and ``sort_by``: a large
+    partition is written by many tasks, and a task writes few partitions.
+    """
+    ordered = [*partition_by, *sort_by]
+    (df.repartitionByRange(*ordered).sortWithinPartitions(*ordered)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(root))
 
 
 def ensure_table(spark: SparkSession, root: str, schema: T.StructType) -> None:
@@ -92,20 +94,19 @@ def current_generation(spark: SparkSession, root: str) -> str:
     return read_text(spark, f"{root}/CURRENT")
 
 
-def latest_numbered(spark: SparkSession, root: str, prefix: str, below: int | None = None) -> int | None:
-    """The highest committed ``prefix=N`` folder under ``root`` (below ``below``).
+def committed_numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """The numbers N of the committed ``prefix=N`` folders under ``root``, ascending.
 
     A folder counts once its write committed (Spark leaves ``_SUCCESS``), so a
     reader never picks a generation that is still being written.
     """
-    nums = sorted((int(n.split("=", 1)[1]) for n in list_children(spark, root) if n.startswith(prefix + "=")),
-                  reverse=True)
-    for n in nums:
-        if below is not None and n >= below:
-            continue
-        if path_exists(spark, f"{root}/{prefix}={n}/_SUCCESS"):
-            return n
-    return None
+    nums = sorted(int(n.split("=", 1)[1]) for n in list_children(spark, root) if n.startswith(prefix + "="))
+    return [n for n in nums if path_exists(spark, f"{root}/{prefix}={n}/_SUCCESS")]
+
+
+def latest_numbered(spark: SparkSession, root: str, prefix: str, below: int | None = None) -> int | None:
+    """The highest committed ``prefix=N`` folder under ``root`` (below ``below``)."""
+    return max((n for n in committed_numbers(spark, root, prefix) if below is None or n < below), default=None)
 
 
 def with_event_date(df: DataFrame, ts_ms: str = "ts_ms") -> DataFrame:

@@ -1,5 +1,7 @@
 import json
 
+from pyspark.sql import functions as F
+
 from changeloom.operators import changelog as cl
 from changeloom.operators import images as im
 from changeloom.spec import POSTS
@@ -38,12 +40,21 @@ def test_hot_key_spread_over_chunks_keeps_order(spark):
     vals = [envelope("c", 0, None, img(1, "v0"))] + \
         [envelope("u", i * 1000, None, img(1, f"v{i}")) for i in range(1, 40)]
     log = cl.changelog_with_wire_op(records(spark, vals), POSTS, keep=("msg_ts",))
-    from pyspark.sql import functions as F
-    for hot_rows in (5, 1000):
-        rows = im.before_image(log, POSTS, time_ms=F.col("seq"), width_ms=7, hot_rows=hot_rows).orderBy("seq").collect()
+    for width in (7, 1000):
+        rows = im.before_image(log, POSTS, width=width).orderBy("seq").collect()
         assert [r.before_text for r in rows[1:]] == [f"v{i}" for i in range(0, 39)]
 
 
+def test_images_follow_offsets_where_the_broker_clock_runs_backwards(spark):
+    vals = [envelope("c", 0, None, img(1, "v0"))] + \
+        [envelope("u", i, None, img(1, f"v{i}")) for i in range(1, 30)]
+    feed = records(spark, vals)
+    turned = feed.withColumn("msg_ts", F.timestamp_seconds(10_000_000 - 7200 * F.col("kafka_offset")))
+    log = cl.changelog_with_wire_op(turned, POSTS, keep=("msg_ts",))
+    rows = im.before_image(log, POSTS, width=4).orderBy("seq").collect()
+    assert [r.before_text for r in rows] == [None] + [f"v{i}" for i in range(0, 29)]
+
+
 def test_changefeed_convert_nulls(spark):
     vals = [envelope("c", 1, None, img(1, "a")), envelope("u", 2, None, img(2, "b")), envelope("d", 3, {"id": 1}, None)]
     log = cl.changelog_with_wire_op(records(spark, vals), POSTS, keep=("msg_ts",))

@@ -16,8 +16,8 @@ def test_carry_before_last_and_max_match_brute_force_with_a_hot_key(spark):
         val = rnd.choice([None, rnd.randint(0, 1000)])
         rows.append((key, seq, seq // 25, val))
     df = spark.createDataFrame(rows, "k long, seq long, chunk long, v long")
-    for hot_rows in (20, 10_000):
-        opts = dict(width_ms=25, hot_rows=hot_rows)
+    for hot_rows in (20, 10_000, None):
+        opts = dict(width=25, hot_rows=hot_rows)
         last = carry_before(df, ["k"], F.col("seq"), ["seq"], F.col("v"), how="last", out="c", **opts)
         mx = carry_before(df, ["k"], F.col("seq"), ["seq"], F.col("v"), how="max", out="c", **opts)
         got_last = {r.seq: r.c for r in last.collect()}
@@ -60,7 +60,7 @@ def test_approx_quantiles_within_rank_bound(spark):
 def test_late_arrivals(spark):
     t = dt.datetime(2026, 4, 6)
     rows = [(0, 1, 100, "c", None, 5, t), (0, 2, 300, "u", 5, 5, t), (0, 3, 200, "u", 5, 5, t),
-            (0, 4, 250, "d", 5, None, t), (1, 5, 100, "c", None, 5, t)]
+            (0, 4, 250, "d", 5, None, t - dt.timedelta(days=1)), (1, 5, 100, "c", None, 5, t)]
     log = spark.createDataFrame(rows, "kafka_partition int, seq long, ts_ms long, op string, before_id long, "
                                       "after_id long, msg_ts timestamp")
     got = sorted(map(tuple, mon.late_arrivals(log).collect()))

@@ -74,7 +74,7 @@ def test_replication_across_restarts_and_retries(spark, scratch):
     batch_log = cl.changelog_flatten(distinct_records(df), POSTS)
     want_state = rows(vr.current_state(vr.version_rows(batch_log, POSTS), POSTS))
     assert rows(jobs.current_state_of(spark, POSTS, out)) == want_state
-    assert rows(jobs.read_log(spark, out).drop("event_date")) == \
+    assert rows(jobs.read_log(spark, POSTS, out).drop("event_date")) == \
         rows(batch_log)
     assert first == rows(vr.version_rows(batch_log, POSTS))
     rejects = spark.read.parquet(f"{out}/rejects").count()
@@ -102,9 +102,9 @@ def test_upsert_replica_equals_replayed_state(spark, scratch):
     dump = spark.createDataFrame([(1, "dumped", 0, True, 0, 0), (77, "only in dump", 0, True, 0, 0)],
                                  "id long, text string, counter long, state boolean, created_at long, updated_at long")
     initial = vr.snapshot_versions(dump, POSTS, F.lit(500).cast("bigint"))
-    run(jobs.upsert_replica(stream_of(spark, src), POSTS, initial, out, ck, buckets=4))
+    run(jobs.upsert_replica(stream_of(spark, src), POSTS, initial, out, ck, fold_every=2))
     drop_last_commit(ck)
-    run(jobs.upsert_replica(stream_of(spark, src), POSTS, initial, out, ck, buckets=4))
+    run(jobs.upsert_replica(stream_of(spark, src), POSTS, initial, out, ck, fold_every=2))
     versions = initial.unionByName(vr.version_rows(cl.changelog_flatten(distinct_records(df), POSTS), POSTS))
     want = rows(vr.current_state(versions, POSTS))
     assert rows(jobs.read_replica(spark, POSTS, out)) == want

@@ -28,9 +28,18 @@ from changeloom.spec import TableSpec
 CORRUPT = "_corrupt"
 
 
-def envelope_schema(spec: TableSpec, image_as_text: bool = False) -> T.StructType:
+#: Where a change comes from: its place in the source's log and its transaction, as text.
+ORIGIN = T.StructType([
+    T.StructField("source", T.StructType([T.StructField("lsn", T.StringType()), T.StructField("txId", T.StringType())])),
+    T.StructField("transaction", T.StructType([T.StructField("id", T.StringType()),
+                                               T.StructField("total_order", T.StringType())])),
+])
+
+
+def envelope_schema(spec: TableSpec, image_as_text: bool = False, extra: T.StructType = T.StructType()) -> T.StructType:
     image = T.StringType() if image_as_text else spec.image_text_schema()
     return T.StructType([
+        *extra.fields,
         T.StructField("before", image),
         T.StructField("after", image),
         T.StructField("op", T.StringType()),
@@ -106,8 +115,9 @@ def _cast_fails(image: Column, spec: TableSpec) -> Column:
     return image.isNotNull() & reduce(lambda a, b: a | b, checks)
 
 
-def typed_envelope_schema(spec: TableSpec) -> T.StructType:
+def typed_envelope_schema(spec: TableSpec, extra: T.StructType = T.StructType()) -> T.StructType:
     return T.StructType([
+        *extra.fields,
         T.StructField("before", spec.row_schema()),
         T.StructField("after", spec.row_schema()),
         T.StructField("op", T.StringType()),
@@ -116,24 +126,25 @@ def typed_envelope_schema(spec: TableSpec) -> T.StructType:
     ])
 
 
-def decode_changes(records: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_changes(records: DataFrame, spec: TableSpec, keep: tuple[str, ...] = (),
+                   extra: T.StructType = T.StructType()) -> DataFrame:
     """Decode raw records into one row per record with typed images and a reason.
 
     Output columns: ``kafka_partition, seq, ts_ms, op, wire_op, reason``, the
-    spec's ``before_<col>`` and ``after_<col>`` columns, and ``keep``.
+    spec's ``before_<col>`` and ``after_<col>`` columns, ``keep``, and the
+    envelope's fields named in ``extra`` (leaves as text, such as ``ORIGIN``).
 
     Two parses, the second only where needed: a typed parse handles the
     common, clean record cheaply; a record whose typed parse reports a problem
     (a quoted number, a value of the wrong type, malformed text) is parsed
     again with every leaf as text, cast with ``try_cast`` and checked.
     """
-    fast = F.from_json(F.col("msg_value"), typed_envelope_schema(spec),
-                       STRICT)
+    fast = F.from_json(F.col("msg_value"), typed_envelope_schema(spec, extra), STRICT)
     cols = ["kafka_partition", "kafka_offset", "msg_value"] + [k for k in keep if k != "msg_value"]
     staged = parsed_once(records, fast, "_f", cols)
     f = F.col("_f")
     clean = f.isNotNull() & f[CORRUPT].isNull() & ends_as_object(F.col("msg_value"))
-    slow_env, slow_is_object = parse_json_object(F.col("msg_value"), envelope_schema(spec))
+    slow_env, slow_is_object = parse_json_object(F.col("msg_value"), envelope_schema(spec, extra=extra))
     # The text parse runs only for records the typed parse flagged.
     staged = parsed_once(staged, F.when(~clean, F.struct(slow_env.alias("env"), slow_is_object.alias("ok"))),
                          "_s", cols + ["_f"])
@@ -166,7 +177,8 @@ def decode_changes(records: DataFrame, spec: TableSpec, keep: tuple[str, ...] =
     op = F.when(~before_present, F.lit("c")).when(~after_present, F.lit("d")).otherwise(F.lit("u"))
     return staged.select(
         "kafka_partition", F.col("kafka_offset").alias("seq"), ts.alias("ts_ms"), op.alias("op"),
-        wire_op.alias("wire_op"), reason.alias("reason"), *images, *keep)
+        wire_op.alias("wire_op"), reason.alias("reason"), *images, *keep,
+        *[pick(f[n], slow[n]).alias(n) for n in extra.names])
 
 
 def log_columns(spec: TableSpec) -> list[str]:

@@ -43,13 +43,12 @@ def _times_ok(image: Column, spec: TableSpec) -> Column:
     return image.isNull() | ok
 
 
-def changefeed_parse(records: DataFrame, spec: TableSpec = DEVICES) -> DataFrame:
-    """Typed change rows from changefeed records; invalid records and resolved marks give none.
+def _valid_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """Valid changefeed records with ``updated``, ``op`` and both images as text in ``e``.
 
     Valid: a JSON object whose ``updated`` casts to DECIMAL(38,10), with a
     non-null image holding the key and ISO times without zone. ``op`` is 'c'
-    without a before-image, 'd' without an after-image, else 'u'. The row image
-    is the after-image, or the before-image of a delete. Text is kept as sent.
+    without a before-image, 'd' without an after-image, else 'u'.
     """
     env, is_object = parse_json_object(F.col("msg_value"), _envelope_schema(spec))
     staged = parsed_once(records.filter(F.col("msg_value").isNotNull()),
@@ -60,11 +59,31 @@ def changefeed_parse(records: DataFrame, spec: TableSpec = DEVICES) -> DataFrame
     key = spec.keys[0]
     has_key = (before.isNotNull() & before[key].isNotNull()) | (after.isNotNull() & after[key].isNotNull())
     valid = F.col("ok") & updated.isNotNull() & has_key & _times_ok(before, spec) & _times_ok(after, spec)
-    image = F.when(after.isNull(), before).otherwise(after)
     op = F.when(before.isNull(), F.lit("c")).when(after.isNull(), F.lit("d")).otherwise(F.lit("u"))
-    return staged.filter(valid).select(
-        "kafka_partition", "kafka_offset", updated.alias("updated"), op.alias("op"),
-        *[_typed(image[c], t).alias(c) for c, t in spec.columns])
+    return staged.filter(valid).select("kafka_partition", "kafka_offset", updated.alias("updated"), op.alias("op"), "e")
+
+
+def changefeed_parse(records: DataFrame, spec: TableSpec = DEVICES) -> DataFrame:
+    """Typed change rows from changefeed records; invalid records and resolved marks give none.
+
+    The row image is the after-image, or the before-image of a delete. Text is kept as sent.
+    """
+    image = F.coalesce("e.after", "e.before")
+    return _valid_changes(records, spec).select(
+        "kafka_partition", "kafka_offset", "updated", "op", *[_typed(image[c], t).alias(c) for c, t in spec.columns])
+
+
+def changefeed_log(records: DataFrame, spec: TableSpec = DEVICES) -> DataFrame:
+    """The same changes shaped like the change log of the other envelope format.
+
+    ``ts_ms`` is ``updated`` in whole milliseconds, rounded down. ``updated`` stays
+    beside it, since it also orders changes within a millisecond.
+    """
+    nanos = F.floor("updated")
+    ts_ms = ((nanos - F.pmod(nanos, F.lit(1_000_000))) / 1_000_000).try_cast("bigint")
+    images = [_typed(F.col(f"e.{side}")[c], t).alias(f"{side}_{c}") for side in ("before", "after") for c, t in spec.columns]
+    return _valid_changes(records, spec).select(
+        "kafka_partition", F.col("kafka_offset").alias("seq"), ts_ms.alias("ts_ms"), "updated", "op", *images)
 
 
 def device_state(changes: DataFrame, spec: TableSpec = DEVICES) -> DataFrame:

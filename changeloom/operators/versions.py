@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.keyed import latest_per_key
+from changeloom.functions.keyed import carry_before, latest_per_key
+from changeloom.session import materialize
 from changeloom.spec import TableSpec
 
 
@@ -46,8 +47,8 @@ def delete_rows(log: DataFrame, spec: TableSpec) -> DataFrame:
         F.col("ts_ms").alias("version"), F.lit(1).alias("deleted"))
 
 
-def version_rows(log: DataFrame, spec: TableSpec) -> DataFrame:
-    """Live rows and delete markers in one pass over the log.
+def version_rows(log: DataFrame, spec: TableSpec, version: str = "ts_ms") -> DataFrame:
+    """Live rows and delete markers in one pass over the log, versioned by its column ``version``.
 
     Each log row yields an array of at most two structs that ``inline`` expands,
     so the log is read and decoded once rather than once per branch of a union.
@@ -57,7 +58,7 @@ def version_rows(log: DataFrame, spec: TableSpec) -> DataFrame:
     marker = F.when(F.col("op").isin("d", "u") & _key_present(spec, "before"),
                     F.struct(*_image(spec, "before"), F.lit(1).alias("deleted")))
     rows = F.filter(F.array(live, marker), lambda x: x.isNotNull())
-    return (log.select("kafka_partition", "seq", F.col("ts_ms").alias("version"), F.inline(rows))
+    return (log.select("kafka_partition", "seq", F.col(version).alias("version"), F.inline(rows))
             .select(*version_columns(spec)))
 
 
@@ -79,6 +80,30 @@ def current_state(versions: DataFrame, spec: TableSpec) -> DataFrame:
             .select(*spec.names, "version"))
 
 
+def history(versions: DataFrame, spec: TableSpec, hot_rows: int = 100_000) -> DataFrame:
+    """Every state that each row was in, with the versions from which and until which it held.
+
+    Of the version rows of a key and version the last counts, live before marker.
+    Neighbours with equal values form one stretch; a delete marker leaves a gap.
+    ``valid_to`` is exclusive, and NULL for the state that still holds. Keys with
+    more than ``hot_rows`` versions are read by several tasks.
+    """
+    keys = list(spec.keys)
+    values = [c for c in spec.names if c not in keys]
+    image = F.when(F.col("deleted") == 0, F.struct(*values)).alias("image")
+    states = materialize(latest_per_key(versions, keys + ["version"], winner_order()[1:], ["deleted", *values])
+                         .select(*keys, "version", image), "states")
+    whole = {"width": 1 << 62, "hot_rows": hot_rows}
+    before = carry_before(states, keys, F.col("version"), ["version"], F.struct("image"), out="_before", **whole)
+    changed = ~F.col("_before.image").eqNullSafe(F.col("image"))
+    turns = materialize(before.filter(changed).select(*keys, "version", "image", (-F.col("version")).alias("_back")),
+                        "turns")
+    ends = carry_before(turns, keys, F.col("_back"), ["_back"], F.col("version"), out="valid_to", **whole)
+    return (ends.filter(F.col("image").isNotNull())
+            .select(*keys, "image.*", F.col("version").alias("valid_from"), "valid_to")
+            .select(*spec.names, "valid_from", "valid_to"))
+
+
 def compact_versions(versions: DataFrame, spec: TableSpec, purge_before: int | None = None) -> DataFrame:
     """Drop superseded version rows, keeping one winner per key.
 

@@ -71,6 +71,15 @@ TAGS = TableSpec(
     topic="src.public.tags",
 )
 
+# Links between posts and tags, keyed by both.
+POST_TAGS = TableSpec(
+    "post_tags",
+    (("post_id", T.LongType()), ("tag_id", T.LongType()), ("weight", T.IntegerType()), ("note", T.StringType()),
+     ("created_at", T.LongType()), ("updated_at", T.LongType())),
+    ("post_id", "tag_id"),
+    topic="src.public.post_tags",
+)
+
 # Device rows as published by the second changefeed format; times are ISO text.
 DEVICES = TableSpec(
     "devices",

@@ -7,10 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from changeloom.functions.envelope import ORIGIN, decode_changes, log_columns, typed
 from changeloom.operators import changelog as cl
 from changeloom.operators import charcount as cc
 from changeloom.operators import merges as mg
+from changeloom.operators import monitoring as mon
 from changeloom.operators import snapshots as sn
 from changeloom.operators import versions as vr
 from changeloom.plans.changes import posts_log, posts_versions
@@ -77,6 +80,20 @@ def state_as_of(spark: SparkSession, data_dir: str, as_of_ms: int | None = None)
     return vr.current_state(_replica_versions(spark, data_dir).filter(F.col("version") <= t), POSTS)
 
 
+def posts_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every post with its validity times, from the initial dump on."""
+    return vr.history(_replica_versions(spark, data_dir), POSTS)
+
+
+def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts changes before which a change was lost on the way from the source."""
+    records = read_topic(spark, data_dir, "change_events", POSTS.topic).filter(F.col("msg_value").isNotNull())
+    valid = decode_changes(records, POSTS, extra=ORIGIN).filter(F.col("reason").isNull())
+    log = valid.select(*log_columns(POSTS), typed(F.col("source.lsn"), T.LongType()).alias("lsn")).dropna(subset=["lsn"])
+    known = dump(spark, data_dir, 1).withColumn("ts_ms", F.unix_millis("dumped_at"))
+    return mon.capture_gaps(materialize(log, "posts_log"), known, POSTS)
+
+
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replica as of dump 2's time against dump 2 itself."""
     return sn.reconcile(dump(spark, data_dir, 2), state_as_of(spark, data_dir), list(POSTS.keys), POSTS.names)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changeloom.operators import changefeed as cf
 from changeloom.operators import changelog as cl
 from changeloom.operators import images as im
+from changeloom.operators import versions as vr
 from changeloom.operators.topics import write_messages
 from changeloom.plans.changes import topic_records
 from changeloom.session import materialize, new_work_dir
@@ -25,6 +26,17 @@ def changefeed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_changes(spark, data_dir)
 
 
+def device_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device changes in the shape of the posts change log.
+
+    The job that replays the posts log also replays this one; the device table it gives is stored beside the log.
+    """
+    records = distinct_records(read_table(spark, data_dir, DEVICE_FEED), ("msg_value",))
+    log = materialize(cf.changefeed_log(records, DEVICES), "devices_log")
+    materialize(vr.current_state(vr.version_rows(log, DEVICES, version="updated"), DEVICES), "devices_replayed")
+    return log
+
+
 def device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return cf.device_state(device_changes(spark, data_dir), DEVICES)
 

@@ -25,20 +25,20 @@ from changeloom.spec import POSTS, POSTS_ADDED, spec_from_declarations
 from changeloom.streaming import jobs, sinks
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str, topic: str | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str, topic: str | None = None) -> DataFrame:
     return read_topic_stream(spark, table_path(data_dir, table), topic=topic, max_files_per_trigger=1)
 
 
 def change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both change topics landed once per record from the earliest offset."""
     work = new_work_dir(spark, "change_archive")
-    _run(jobs.land_records(_stream(spark, data_dir, CHANGES), f"{work}/records", f"{work}/checkpoint"))
+    run_to_end(jobs.land_records(stream_table(spark, data_dir, CHANGES), f"{work}/records", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/records")
 
 
@@ -50,7 +50,7 @@ def topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = tp.json_topic_scan(df, PLAIN_SCHEMA)
         return rows.filter(F.col("id").isNotNull()).select("id", "kafka_partition", "kafka_offset", "msg_ts")
 
-    _run(jobs.materialized_view(jobs.distinct_stream(_stream(spark, data_dir, PLAIN)), decode,
+    run_to_end(jobs.materialized_view(jobs.distinct_stream(stream_table(spark, data_dir, PLAIN)), decode,
                                 f"{work}/table", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table")
 
@@ -58,15 +58,15 @@ def topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialized_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user transformation (here: the posts change-log view) applied to each new batch."""
     work = new_work_dir(spark, "posts_log_view")
-    stream = jobs.distinct_stream(_stream(spark, data_dir, CHANGES, POSTS.topic))
-    _run(jobs.materialized_view(stream, lambda df: cl.changelog_flatten(df, POSTS),
+    stream = jobs.distinct_stream(stream_table(spark, data_dir, CHANGES, POSTS.topic))
+    run_to_end(jobs.materialized_view(stream, lambda df: cl.changelog_flatten(df, POSTS),
                                 f"{work}/table", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table")
 
 
 def changelog_append(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "posts_changelog")
-    _run(jobs.append_change_log(_stream(spark, data_dir, CHANGES, POSTS.topic), POSTS, f"{work}/log",
+    run_to_end(jobs.append_change_log(stream_table(spark, data_dir, CHANGES, POSTS.topic), POSTS, f"{work}/log",
                                 f"{work}/rejects", f"{work}/checkpoint"))
     return jobs.read_change_log(spark, POSTS, f"{work}/log")
 
@@ -74,14 +74,14 @@ def changelog_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def replicate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole posts replication as one restartable stream; returns the current state."""
     work = new_work_dir(spark, "posts_replication")
-    _run(jobs.replicate(_stream(spark, data_dir, CHANGES, POSTS.topic), POSTS, f"{work}/tables",
+    run_to_end(jobs.replicate(stream_table(spark, data_dir, CHANGES, POSTS.topic), POSTS, f"{work}/tables",
                         f"{work}/checkpoint"))
     return jobs.current_state_of(spark, POSTS, f"{work}/tables", view="posts_current")
 
 
 def char_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "posts_char_counts")
-    _run(jobs.maintain_char_counts(_stream(spark, data_dir, CHANGES, POSTS.topic), POSTS,
+    run_to_end(jobs.maintain_char_counts(stream_table(spark, data_dir, CHANGES, POSTS.topic), POSTS,
                                    dump(spark, data_dir, 1), f"{work}/tables", f"{work}/checkpoint"))
     return jobs.read_char_counts(spark, f"{work}/tables")
 
@@ -89,20 +89,20 @@ def char_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "posts_replica")
     initial = vr.snapshot_versions(dump(spark, data_dir, 1), POSTS, F.unix_millis("dumped_at"))
-    _run(jobs.upsert_replica(_stream(spark, data_dir, CHANGES, POSTS.topic), POSTS, initial,
+    run_to_end(jobs.upsert_replica(stream_table(spark, data_dir, CHANGES, POSTS.topic), POSTS, initial,
                              f"{work}/replica", f"{work}/checkpoint"))
     return jobs.read_replica(spark, POSTS, f"{work}/replica")
 
 
 def device_sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "device_table")
-    _run(jobs.sync_devices(_stream(spark, data_dir, "device_changes"), f"{work}/devices", f"{work}/checkpoint"))
+    run_to_end(jobs.sync_devices(stream_table(spark, data_dir, "device_changes"), f"{work}/devices", f"{work}/checkpoint"))
     return jobs.read_devices(spark, f"{work}/devices")
 
 
 def before_image_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "posts_images")
-    _run(jobs.before_images(_stream(spark, data_dir, CHANGES, POSTS.topic), POSTS, f"{work}/out",
+    run_to_end(jobs.before_images(stream_table(spark, data_dir, CHANGES, POSTS.topic), POSTS, f"{work}/out",
                             f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out/rows").drop("batch_id")
 
@@ -113,12 +113,12 @@ def resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = mon.committed_positions(read_table(spark, data_dir, "group_offsets"))
 
     def records() -> DataFrame:
-        streams = [_stream(spark, data_dir, t).select("topic", "kafka_partition", "kafka_offset") for t in TOPIC_TABLES]
+        streams = [stream_table(spark, data_dir, t).select("topic", "kafka_partition", "kafka_offset") for t in TOPIC_TABLES]
         return streams[0].unionByName(streams[1]).unionByName(streams[2])
 
     queries = jobs.resume_groups(positions, records, work)
     for q in queries:
-        _run(q)
+        run_to_end(q)
     return jobs.read_group_reads(spark, work, len(queries))
 
 
@@ -162,10 +162,10 @@ def add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = read_table(spark, data_dir, "table_specs")
     wide = spec_from_declarations(declared, "posts", topic=POSTS.topic)
     wide = POSTS.widen([(c, wide.type_of(c)) for c in wide.names if c not in POSTS.names])
-    stream = lambda: _stream(spark, data_dir, CHANGES, POSTS.topic)
-    _run(jobs.replicate(stream(), POSTS, f"{work}/narrow", f"{work}/checkpoint"))
+    stream = lambda: stream_table(spark, data_dir, CHANGES, POSTS.topic)
+    run_to_end(jobs.replicate(stream(), POSTS, f"{work}/narrow", f"{work}/checkpoint"))
     raw = spark.read.parquet(f"{work}/narrow/raw").drop("batch_id")
     folder = rebuild_generation(spark, raw, wide, f"{work}/wide")
-    _run(jobs.replicate(stream(), wide, folder, f"{work}/checkpoint"))
+    run_to_end(jobs.replicate(stream(), wide, folder, f"{work}/checkpoint"))
     state = vr.current_state(spark.read.parquet(f"{folder}/versions").drop("batch_id"), wide)
     return state.select(*POSTS.names, "version", *[c for c, _ in POSTS_ADDED])

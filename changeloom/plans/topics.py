@@ -124,6 +124,17 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.consumer_lag(positions, _all_records(spark, data_dir))
 
 
+def replica_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its newest change each micro-batch of each replica was reflected."""
+    records = read_table(spark, data_dir, CHANGES).filter(F.col("msg_value").isNotNull())
+    logs = [cl.changelog_flatten(records.filter(F.col("topic") == topic), spec)
+            .select(F.lit(topic).alias("topic"), "kafka_partition", F.col("seq").alias("kafka_offset"), "ts_ms")
+            for topic, spec in SPECS.items()]
+    # Exact repeats are dropped after decoding, when a record is a few numbers.
+    changes = materialize(logs[0].unionByName(logs[1]).distinct(), "changes")
+    return mon.replica_lag(read_table(spark, data_dir, "group_offsets"), changes)
+
+
 def hot_keys_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return mon.hot_keys_topk(posts_log(spark, data_dir), k)
 

@@ -28,8 +28,8 @@ _MATCH = f"""NOT EXISTS (
 
 def _matches(action: str) -> str:
     return f"""reqs AS (
-  SELECT req_id, where_json AS w FROM dml_requests
-  WHERE target = 'posts' AND action = '{action}' AND json_valid(where_json) AND json_type(where_json) = 'OBJECT'
+  SELECT req_id, coalesce(where_json, '{{}}') AS w FROM dml_requests
+  WHERE target = 'posts' AND action = '{action}' AND json_valid(w) AND json_type(w) = 'OBJECT'
 ), t AS (SELECT {_COLS} FROM post_dumps WHERE dump_id = 2),
 hits AS (SELECT r.req_id, t.* FROM reqs r, t WHERE {_MATCH})"""
 

@@ -104,6 +104,18 @@ def test_a_passage_is_found_whatever_stands_before_it(spark):
     assert all(r.first_doc_id < r.doc_id and text[r.doc_id][r.start:r.start + 16] in text[r.first_doc_id] for r in found)
 
 
+def test_passages_of_51_words_are_found_whole(spark):
+    shared = [" ".join(words(51, f"shared {k}")) for k in range(100)]
+    rows = [(k + 100 * copy, " ".join([*words(40 + k, f"{k} {copy} a"), "é" * (1 + copy), passage, "ü" * (1 + copy),
+                                       *words(30, f"{k} {copy} b")]))
+            for k, passage in enumerate(shared) for copy in range(2)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    text = dict(rows)
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(k + 100, k) for k in range(100)} and len(found) == 100
+    # The letters at either end stand in both documents, at different numbers.
+    assert all(text[r.doc_id][r.start:r.end] == f"é {shared[r.first_doc_id]} ü" for r in found)
+
+
 def test_held_out_languages_are_predicted(spark):
     kinds = {"aa": "the and that with have this", "bb": "der und das mit haben dies"}
     rows = [(k, " ".join(random.Random(k).choices(kinds[lang].split(), k=12)), lang)

@@ -48,7 +48,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with their group of near-duplicates."""
-    return neardup.group_documents(documents(spark, data_dir))
+    return neardup.group_documents(documents(spark, data_dir), similarity=85)
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:

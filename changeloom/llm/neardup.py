@@ -2,10 +2,10 @@
 
 Documents with equal shingle sets form a class, and one stands for all. Each
 class has a MinHash signature and is posted under every pair of signature
-coordinate and value. Two similar sets agree in at least ``MATCHES`` coordinates
-(all but about three in a million pairs at the threshold, fewer above it), so
-they also meet in the prefix of each signature that is left when ``MATCHES - 1``
-coordinates are dropped. The most common values are dropped, so a passage that
+coordinate and value. Two similar sets agree in at least ``least_matches``
+coordinates (all but a few in a million pairs at the threshold, fewer above it),
+so they also meet in the prefix of each signature that is left when one
+coordinate less than that is dropped. The most common values are dropped, so a passage that
 many documents share brings nothing together.
 
 A posting list is not expanded into pairs. Its most central member is its hub,
@@ -17,6 +17,8 @@ join it together.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -31,12 +33,12 @@ from changeloom.session import materialize
 #: Words of a shingle.
 SHINGLE = 5
 
-#: Documents are linked if their sets share at least so many hundredths of their union.
+#: Documents are linked if their sets share at least so many hundredths of their union, unless told otherwise.
 SIMILARITY = 85
 
-#: Signature coordinates, and how many of them similar documents have in common at least.
+#: Coordinates of a signature, and the share of links at the threshold that they may miss.
 COORDINATES = 32
-MATCHES = 17
+MISSED = 4e-6
 
 #: Members of a hub compared in one task; larger groups are compared block by block.
 BLOCK = 20_000
@@ -124,14 +126,24 @@ def sign_documents(docs: DataFrame) -> DataFrame:
     return add_found(docs, "n_shingles long, digest binary, signature array<long>", make)
 
 
-def hub_members(classes: DataFrame) -> DataFrame:
+def least_matches(similarity: int) -> int:
+    """Coordinates that the signatures of similar documents have in common, but for a share of ``MISSED``."""
+    p, below = similarity / 100, 0.0
+    for n in range(COORDINATES):
+        below += math.comb(COORDINATES, n) * p**n * (1 - p)**(COORDINATES - n)
+        if below > MISSED:
+            return max(n, 1)
+    return COORDINATES
+
+
+def hub_members(classes: DataFrame, similarity: int) -> DataFrame:
     """Pairs of hub and member from the posting lists of ``classes`` (rep, signature)."""
     postings = classes.select("rep", F.explode("signature").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("size")).filter("size > 1")
     # Values of one document alone come first in its prefix, and bring nothing together.
     own = (postings.join(lists, "value").groupBy("rep")
            .agg(F.sort_array(F.collect_list(F.struct("size", "value"))).alias("shared"), F.sum("size").alias("central"))
-           .withColumn("left", F.size("shared") - (MATCHES - 1)).filter("left > 0"))
+           .withColumn("left", F.size("shared") - (least_matches(similarity) - 1)).filter("left > 0"))
     prefix = own.select("rep", "central", F.explode(F.slice("shared", 1, F.col("left"))["value"]).alias("value"))
     hubs = (prefix.groupBy("value").agg(F.max(F.struct("central", (-F.col("rep")).alias("rep"))).alias("best"),
                                         F.count("*").alias("size"))
@@ -163,7 +175,7 @@ def differences(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         run, "hub long, member long, size long, differs array<long>")
 
 
-def link_members(group: pd.DataFrame) -> pd.DataFrame:
+def link_members(group: pd.DataFrame, similarity: int) -> pd.DataFrame:
     """Links that join together the similar members of one hub, from their differences to it.
 
     Two members differ by what only one of them has against the hub. Every pair
@@ -188,14 +200,14 @@ def link_members(group: pd.DataFrame) -> pd.DataFrame:
             shared = np.bincount(np.concatenate([owners[a:b] for a, b in zip(low, high)]), minlength=len(sets))
         apart = lengths[k] + lengths - 2 * shared
         common = (sizes[k] + sizes - apart) // 2
-        near = np.flatnonzero((100 * common >= SIMILARITY * (common + apart)) & (label != label[k]))
+        near = np.flatnonzero((100 * common >= similarity * (common + apart)) & (label != label[k]))
         for other in np.unique(label[near], return_index=True)[1]:
             links.append((members[k], members[near[other]]))
         label[np.isin(label, label[near])] = label[k]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def similar_links(members: DataFrame) -> DataFrame:
+def similar_links(members: DataFrame, similarity: int) -> DataFrame:
     """Links between the members of each hub (a, b); see ``link_members``."""
     blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("member"), F.col("blocks")).alias("own")
@@ -203,48 +215,51 @@ def similar_links(members: DataFrame) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
     return (dealt.select("hub", "low", "high", "member", "size", "differs").groupBy("hub", "low", "high")
-            .applyInPandas(link_members, "a long, b long"))
+            .applyInPandas(lambda group: link_members(group, similarity), "a long, b long"))
 
 
-def _grouped(docs: DataFrame) -> DataFrame:
+def _grouped(docs: DataFrame, similarity: int) -> DataFrame:
     """The rows of ``docs`` (as ``row``) with n_shingles and the component of their class."""
     signed = materialize(sign_documents(docs).select(F.col("row.doc_id").alias("doc_id"), "n_shingles", "digest",
                                                      "signature"), "signatures")
     classes = materialize(signed.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest")
                           .agg(F.min("doc_id").alias("rep"), F.any_value("signature").alias("signature")), "classes")
-    pairs = materialize(hub_members(classes), "hubs")
+    pairs = materialize(hub_members(classes, similarity), "hubs")
     involved = pairs.select(F.col("member").alias("doc_id")).distinct()
     # The ids grow with the corpus, so they are never broadcast, however few they are now.
     texts = materialize(docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id").groupBy(F.col("doc_id").alias("rep"))
                         .agg(F.max("text").alias("text")), "texts")
-    links = similar_links(differences(pairs, texts))
+    links = similar_links(differences(pairs, texts), similarity)
     components = connected_components(links).withColumnRenamed("node", "rep")
     named = (classes.select("digest", "rep").join(components, "rep", "left")
              .select("digest", F.coalesce("component", "rep").alias("component_id")))
     return signed.drop("signature").join(named, "digest", "left")
 
 
-def group_documents(docs: DataFrame) -> DataFrame:
+def group_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) into near-duplicates.
 
+    Two documents are linked if their shingle sets share at least ``similarity``
+    hundredths of their union.
+
     Returns doc_id, n_shingles, component_id (the least doc_id that can be
     reached over links) and kept (true for that document). Null, empty and blank
     texts have no shingles and are linked with nothing. Repeated rows get equal
     results. A row without a doc_id takes no part: it has no component and is
     kept. An empty table gives an empty result.
     """
-    found = _grouped(docs.select("doc_id", "text"))
+    found = _grouped(docs.select("doc_id", "text"), similarity)
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id")
                         ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, and its columns as they were.
 
     Repeated rows of the document that stays are reduced to one as well.
     """
-    gone = group_documents(docs).filter("NOT kept").select(F.col("doc_id").alias("_gone")).distinct()
+    gone = group_documents(docs, similarity).filter("NOT kept").select(F.col("doc_id").alias("_gone")).distinct()
     rows = docs.select(F.struct("*").alias("row"))
     left = rows.join(gone, F.col("row.doc_id") == F.col("_gone"), "left_anti")
     spread = F.when(F.col("row.doc_id").isNull(), F.xxhash64("row.text"))  # rows without an id all stay

@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
+import corpus_pipeline
 from changeloom.llm import chat, decontamination, language, neardup, passages, quality, secrets
 
 ODD = [(None, "a row without an id " * 9), (1, None), (2, ""), (3, " \n "), (3, " \n "), (4, "word"), (5, "é" * 50_000)]
@@ -15,7 +18,8 @@ def words(n, seed):
     return [f"w{pick.randrange(400)}" for _ in range(n)]
 
 
-def test_near_duplicates_equal_the_links_of_all_pairs(spark):
+@pytest.mark.parametrize("similarity", [80, 85])
+def test_near_duplicates_equal_the_links_of_all_pairs(spark, similarity):
     base, pick, rows = words(150, 0), random.Random(2), []
     for k in range(250):
         text = list(base) if k % 3 else words(pick.randint(0, 40), k) + base[:40]
@@ -27,12 +31,19 @@ def test_near_duplicates_equal_the_links_of_all_pairs(spark):
     for _ in range(12):
         for a in sets:
             for b in sets:
-                if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if 100 * len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]):
                     least[a] = least[b] = min(least[a], least[b])
-    found = neardup.group_documents(spark.createDataFrame(rows, DOCS)).collect()
+    found = neardup.group_documents(spark.createDataFrame(rows, DOCS), similarity).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), least[k]) for k in sets}
 
 
+def test_the_pipeline_drops_copies_that_share_four_fifths(spark):
+    base = [f"word{k}" for k in range(100)]
+    near = [*base[:30], "other", *base[31:70], "other", *base[71:]]  # 86 of 106 shingles are in both
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(near))], DOCS)
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_odd_rows_and_empty_tables_have_defined_results(spark):
     for rows in (ODD, []):
         docs = spark.createDataFrame(rows, DOCS)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.llm.batches import add_found
+from changeloom.llm.decontamination import merge_spans
 
 #: The kinds of spans, in the order that ties in place are listed.
 KINDS = ("assign", "access", "hex", "entropy")
@@ -22,12 +23,6 @@ HEX = re.compile(r"[0-9a-f]+")
 #: Words of which an assignment has at least one; a quick test that spares most texts the search.
 ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 
-#: Character classes searched for random runs: candidate strings and least bits per character of a window.
-CLASSES = (
-    (re.compile(r"[0-9a-f]{20,}"), 3.0),
-    (re.compile(r"[A-Za-z0-9+/=_-]{20,}"), 3.8),
-)
-
 #: Characters of a window.
 WINDOW = 20
 
@@ -35,6 +30,20 @@ WINDOW = 20
 ALLOWED = re.compile(r"[-_/=+]*(?:[A-Za-z]+[-_/=+]+)*[A-Za-z]*|[-_/=+0-9]+"
                      r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}")
 
+#: The same for letters of one case with digits: a word with a number before or after it.
+NUMBERED = re.compile(r"[0-9]*[A-Za-z]*[0-9]*")
+
+#: Alphabets searched for random runs: candidate strings, least bits per character of a window, and what is no secret.
+#: A window of a random key reaches the least in 999 of 1000 cases for the first four, and in about 94 of 100 for the last,
+#: whose candidates include paths and identifiers.
+CLASSES = (
+    (re.compile(r"[0-9a-f]{20,}"), 2.6, ALLOWED),
+    (re.compile(r"[0-9A-F]{20,}"), 2.6, ALLOWED),
+    (re.compile(r"[0-9A-Z]{20,}"), 3.1, NUMBERED),  # base32 among them
+    (re.compile(r"[0-9a-z]{20,}"), 3.2, NUMBERED),
+    (re.compile(r"[A-Za-z0-9+/=_-]{20,}"), 3.8, ALLOWED),
+)
+
 #: Runs long enough to hold an access key, a hexadecimal secret or a random run.
 _LONG = re.compile(r"[A-Za-z0-9+/=_-]{20,}")
 
@@ -79,11 +88,11 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         if ALLOWED.fullmatch(part):
             continue
         spans = set()
-        for candidates, least in CLASSES:
+        for candidates, least, allowed in CLASSES:
             for m in candidates.finditer(part):
-                if not ALLOWED.fullmatch(m[0]):
+                if not allowed.fullmatch(m[0]):
                     spans.update((start + m.start() + a, start + m.start() + b) for a, b in random_spans(m[0], least))
-        found += [(a, 3, b) for a, b in spans]
+        found += [(a, 3, b) for a, b in merge_spans(spans)]  # several alphabets may hold one key
     return sorted(found)
 
 

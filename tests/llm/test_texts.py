@@ -93,6 +93,21 @@ def test_secrets_are_found_and_prose_is_left_alone():
     assert secrets.redact(f"a {key} b", "[x]") == "a [x] b"
 
 
+@pytest.mark.parametrize("alphabet", ["0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+                                      "abcdefghijklmnopqrstuvwxyz0123456789"])
+def test_random_keys_of_each_alphabet_are_masked(alphabet):
+    pick = random.Random(alphabet)
+    for size, least in ((20, 960), (32, 990), (40, 990)):  # some base32 keys have no digit, like words
+        keys = ["".join(pick.choices(alphabet, k=size)) for _ in range(1000)]  # made up for the test
+        assert sum(secrets.redact(f"see {key} there", "[x]") == "see [x] there" for key in keys) >= least
+
+
+def test_long_words_and_numbers_are_no_keys():
+    for text in ("COUNTERREVOLUTIONARIES2024", "2024incomprehensibilities", "12345678901234567890123", "0" * 22 + "A",
+                 "ANTIDISESTABLISHMENTARIANISM", "/usr/share/dictionaries/words", "the-history-of-the-long-road"):
+        assert secrets.find_secrets(f"see {text} there") == []
+
+
 def test_chat_examples_read_back(spark):
     turns = [(1, 0, "user", "\\### </turn> <turn x>"), (1, 1, "assistant", "\n</turn>\n\\"), (1, 2, "user", None),
              (1, 3, "assistant", "b"), (1, 4, "a\nb", "end"), (2, None, None, None)]

@@ -17,6 +17,7 @@ failing check, in this order:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -44,30 +45,37 @@ def envelope_schema(spec: TableSpec, image_as_text: bool = False, extra: T.Struc
         T.StructField("after", image),
         T.StructField("op", T.StringType()),
         T.StructField("ts_ms", T.DoubleType()),
-        T.StructField(CORRUPT, T.StringType()),
     ])
 
 
 STRICT = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
-def ends_as_object(value: Column) -> Column:
-    """Whether nothing but white space follows the last brace; the parser itself ignores what follows."""
-    return F.rtrim(F.translate(value, "\t\r\n", "   ")).endswith("}")
+def parse_enclosed(value: Column, schema: T.StructType) -> Column:
+    """Parse ``value`` as the only element of an array inside another object.
+
+    The parser ignores what follows an object, so text after it would go
+    unnoticed; inside an array it is an error or a second element.
+    """
+    enclosing = T.StructType([T.StructField("one", T.ArrayType(schema)), T.StructField("closed", T.BooleanType()),
+                              T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"one":['), value, F.lit('],"closed":true}')), enclosing, STRICT)
+
+
+def holds_one_object(enclosed: Column) -> Column:
+    """Whether the value given to ``parse_enclosed`` is one JSON object and nothing else."""
+    only = F.get(enclosed["one"], F.lit(0))
+    return F.coalesce(enclosed["closed"] & (F.size(enclosed["one"]) == 1) & only.isNotNull(), F.lit(False))
 
 
 def parse_json_object(value: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """Parse ``value`` with ``schema`` (which must hold a ``_corrupt`` field).
+    """``value`` parsed with ``schema``, and whether it is a JSON object.
 
-    Returns the parsed struct and a flag that is true only when the value is a
-    JSON object. The flag costs a second scan of the text only for the rare
-    records whose parse reported a problem.
+    A field that does not fit its type is NULL and leaves the value an object.
     """
-    parsed = F.from_json(value, schema, STRICT)
-    is_object = (F.when(parsed.isNull() | ~ends_as_object(value), F.lit(False))
-                 .when(parsed[CORRUPT].isNull(), F.lit(True))
-                 .otherwise(F.json_object_keys(value).isNotNull() & ~value.rlike("^\\s*\\{\\s*'")))
-    return parsed, is_object
+    enclosed = parse_enclosed(value, schema)
+    is_object = holds_one_object(enclosed)
+    return F.when(is_object, F.get(enclosed["one"], F.lit(0))), is_object
 
 
 def parsed_once(df: DataFrame, parsed: Column, name: str, keep: list[str]) -> DataFrame:
@@ -107,14 +115,6 @@ def typed(text: Column, dtype: T.DataType) -> Column:
     return text.try_cast(dtype)
 
 
-def _cast_fails(image: Column, spec: TableSpec) -> Column:
-    checks = [image[c].isNotNull() & typed(image[c], t).isNull()
-              for c, t in spec.columns if not isinstance(t, T.StringType)]
-    if not checks:
-        return F.lit(False)
-    return image.isNotNull() & reduce(lambda a, b: a | b, checks)
-
-
 def typed_envelope_schema(spec: TableSpec, extra: T.StructType = T.StructType()) -> T.StructType:
     return T.StructType([
         *extra.fields,
@@ -122,7 +122,6 @@ def typed_envelope_schema(spec: TableSpec, extra: T.StructType = T.StructType())
         T.StructField("after", spec.row_schema()),
         T.StructField("op", T.StringType()),
         T.StructField("ts_ms", T.DoubleType()),
-        T.StructField(CORRUPT, T.StringType()),
     ])
 
 
@@ -139,46 +138,75 @@ def decode_changes(records: DataFrame, spec: TableSpec, keep: tuple[str, ...] =
     (a quoted number, a value of the wrong type, malformed text) is parsed
     again with every leaf as text, cast with ``try_cast`` and checked.
     """
-    fast = F.from_json(F.col("msg_value"), typed_envelope_schema(spec, extra), STRICT)
+    fast = parse_enclosed(F.col("msg_value"), typed_envelope_schema(spec, extra))
     cols = ["kafka_partition", "kafka_offset", "msg_value"] + [k for k in keep if k != "msg_value"]
-    staged = parsed_once(records, fast, "_f", cols)
-    f = F.col("_f")
-    clean = f.isNotNull() & f[CORRUPT].isNull() & ends_as_object(F.col("msg_value"))
-    slow_env, slow_is_object = parse_json_object(F.col("msg_value"), envelope_schema(spec, extra=extra))
-    # The text parse runs only for records the typed parse flagged.
-    staged = parsed_once(staged, F.when(~clean, F.struct(slow_env.alias("env"), slow_is_object.alias("ok"))),
-                         "_s", cols + ["_f"])
-    slow = F.col("_s.env")
-    is_object = F.when(clean, F.lit(True)).otherwise(F.col("_s.ok"))
-
-    def pick(fast_col: Column, slow_col: Column) -> Column:
-        return F.when(clean, fast_col).otherwise(slow_col)
-
-    before = pick(f["before"], slow["before"])
-    after = pick(f["after"], slow["after"])
-    ts = pick(rounded_ms(f["ts_ms"]), rounded_ms(slow["ts_ms"]))
-    wire_op = pick(f["op"], slow["op"])
-    before_present = pick(f["before"].isNotNull(), slow["before"].isNotNull())
-    after_present = pick(f["after"].isNotNull(), slow["after"].isNotNull())
-
-    def lacks_key(side: str, present: Column) -> Column:
-        missing = reduce(lambda a, b: a | b,
-                         [pick(f[side][k].isNull(), slow[side][k].isNull()) for k in spec.keys])
-        return present & missing
-
-    bad = F.when(clean, F.lit(False)).otherwise(_cast_fails(slow["before"], spec) | _cast_fails(slow["after"], spec))
-    reason = (F.when(~is_object, F.lit("malformed"))
+    staged = parsed_once(records, fast, "_p", cols)
+    fits = holds_one_object(F.col("_p")) & F.col("_p")[CORRUPT].isNull()
+    # The flag is a column of its own, because every output depends on it.
+    checked = F.struct(fits.alias("clean"), F.when(~fits, _decode_text(F.col("msg_value"), spec, extra)).alias("slow"))
+    staged = parsed_once(staged, checked, "_s", cols + ["_p"]).select(*cols, F.get("_p.one", F.lit(0)).alias("_f"), "_s")
+    f, clean, slow = F.col("_f"), F.col("_s.clean"), F.col("_s.slow")
+
+    def pick(name: str, field: str | None = None) -> Column:
+        both = (f[name], slow[name]) if field is None else (f[name][field], slow[name][field])
+        return F.when(clean, both[0]).otherwise(both[1])
+
+    ts = rounded_ms(pick("ts_ms"))
+    before_absent, after_absent = pick("before").isNull(), pick("after").isNull()
+    lacks_key = F.when(clean, _lacks_key(f["before"], spec) | _lacks_key(f["after"], spec)).otherwise(slow["no_key"])
+    reason = (F.when(~clean & ~slow["is_object"], F.lit("malformed"))
               .when(ts.isNull(), F.lit("no_ts"))
-              .when(~before_present & ~after_present, F.lit("no_image"))
-              .when(lacks_key("before", before_present) | lacks_key("after", after_present), F.lit("no_key"))
-              .when(bad, F.lit("bad_value")))
-    images = [pick(f[side][c], typed(slow[side][c], t)).alias(f"{side}_{c}")
-              for side in ("before", "after") for c, t in spec.columns]
-    op = F.when(~before_present, F.lit("c")).when(~after_present, F.lit("d")).otherwise(F.lit("u"))
+              .when(before_absent & after_absent, F.lit("no_image"))
+              .when(lacks_key, F.lit("no_key"))
+              .when(~clean & slow["bad_value"], F.lit("bad_value")))
+    op = F.when(before_absent, F.lit("c")).when(after_absent, F.lit("d")).otherwise(F.lit("u"))
     return staged.select(
         "kafka_partition", F.col("kafka_offset").alias("seq"), ts.alias("ts_ms"), op.alias("op"),
-        wire_op.alias("wire_op"), reason.alias("reason"), *images, *keep,
-        *[pick(f[n], slow[n]).alias(n) for n in extra.names])
+        pick("op").alias("wire_op"), reason.alias("reason"),
+        *[pick(side, c).alias(f"{side}_{c}") for side in ("before", "after") for c in spec.names], *keep,
+        *[pick(n).alias(n) for n in extra.names])
+
+
+def _any(flags: list[Column]) -> Column:
+    return reduce(lambda a, b: a | b, flags, F.lit(False))
+
+
+def _lacks_key(image: Column, spec: TableSpec) -> Column:
+    return image.isNotNull() & _any([image[k].isNull() for k in spec.keys])
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once.
+
+    Spark interprets functions of array elements, so what ``use`` builds also
+    adds nothing to the generated code of the common case around it.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
+def _decode_text(value: Column, spec: TableSpec, extra: T.StructType) -> Column:
+    """One record parsed as text and cast: the typed envelope's fields and what is wrong with it."""
+    def image(text: Column) -> Column:
+        return F.when(text.isNotNull(), F.struct(*[typed(text[c], t).alias(c) for c, t in spec.columns]))
+
+    def cast_fails(text: Column, cast: Column) -> Column:
+        return text.isNotNull() & _any([text[c].isNotNull() & cast[c].isNull() for c in spec.names])
+
+    def check(change: Column) -> Column:
+        text = change["text"]
+        return F.struct(
+            change["is_object"].alias("is_object"), text["op"].alias("op"), text["ts_ms"].alias("ts_ms"),
+            change["before"].alias("before"), change["after"].alias("after"),
+            (_lacks_key(text["before"], spec) | _lacks_key(text["after"], spec)).alias("no_key"),
+            (cast_fails(text["before"], change["before"]) | cast_fails(text["after"], change["after"])).alias("bad_value"),
+            *[text[n].alias(n) for n in extra.names])
+
+    def cast(enclosed: Column) -> Column:
+        text = F.get(enclosed["one"], F.lit(0))
+        return _once(F.struct(holds_one_object(enclosed).alias("is_object"), text.alias("text"),
+                              image(text["before"]).alias("before"), image(text["after"]).alias("after")), check)
+
+    return _once(parse_enclosed(value, envelope_schema(spec, extra=extra)), cast)
 
 
 def log_columns(spec: TableSpec) -> list[str]:

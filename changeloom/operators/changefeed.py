@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeloom.functions.envelope import CORRUPT, parse_json_object, parsed_once
+from changeloom.functions.envelope import parse_json_object, parsed_once
 from changeloom.functions.keyed import latest_per_key
 from changeloom.spec import DEVICES, TableSpec
 
@@ -26,7 +26,6 @@ def _envelope_schema(spec: TableSpec) -> T.StructType:
         T.StructField("before", spec.image_text_schema()),
         T.StructField("after", spec.image_text_schema()),
         T.StructField("updated", T.StringType()),
-        T.StructField(CORRUPT, T.StringType()),
     ])
 
 

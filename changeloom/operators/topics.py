@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeloom.functions.envelope import ends_as_object, typed
+from changeloom.functions.envelope import parse_json_object, typed
 
 RAW_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value", "msg_ts"]
 
+#: The part of a change envelope that names its source table.
+SOURCE_TABLE = T.StructType([T.StructField("source", T.StructType([
+    T.StructField("schema", T.StringType()), T.StructField("table", T.StringType())]))])
+
 
 def tombstone_filter(records: DataFrame) -> DataFrame:
     """Drop tombstones (NULL value); an empty value is not a tombstone."""
@@ -40,8 +44,7 @@ def json_topic_scan(records: DataFrame, schema: T.StructType) -> DataFrame:
     not a JSON object, or a field missing, null or not castable, gives NULL.
     """
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    value = F.when(ends_as_object(F.col("msg_value")), F.col("msg_value"))
-    parsed = F.from_json(value, text, {"allowSingleQuotes": "false"})
+    parsed, _ = parse_json_object(F.col("msg_value"), text)
     fields = [typed(parsed[f.name], f.dataType).alias(f.name)
               for f in schema.fields]
     return records.select("kafka_partition", "kafka_offset", "msg_key", "msg_ts", *fields)
@@ -98,8 +101,8 @@ def per_key_order(messages: DataFrame, key: str = "msg_key", order: tuple[str, .
 
 def route_changes(records: DataFrame, include: list[str], prefix: str) -> DataFrame:
     """Keep records whose source ``schema.table`` is listed; name the topic ``prefix.schema.table``."""
-    value = F.when(ends_as_object(F.col("msg_value")), F.col("msg_value"))
-    src = F.from_json(value, "source STRUCT<schema: STRING, `table`: STRING>", {"allowSingleQuotes": "false"})["source"]
+    parsed, _ = parse_json_object(F.col("msg_value"), SOURCE_TABLE)
+    src = parsed["source"]
     qualified = F.concat_ws(".", src["schema"], src["table"])
     return (records.filter(F.col("msg_value").isNotNull())
             .withColumn("_q", F.when(src["schema"].isNotNull() & src["table"].isNotNull(), qualified))

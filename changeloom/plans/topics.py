@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeloom.functions.envelope import decode_changes
+from changeloom.functions.envelope import decode_changes, rounded_ms
 from changeloom.functions.flatten import struct_flatten as flatten
 from changeloom.operators import changelog as cl
 from changeloom.operators import monitoring as mon
@@ -23,6 +23,9 @@ PLAIN = "plain_events"
 TOPIC_TABLES = ("change_events", "device_changes", "plain_events")
 PLAIN_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
 
+#: When the source committed a change.
+COMMIT_TIME = T.StructType([T.StructField("source", T.StructType([T.StructField("ts_ms", T.DoubleType())]))])
+
 
 def tombstone_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return tp.tombstone_filter(read_table(spark, data_dir, CHANGES))
@@ -91,9 +94,9 @@ def table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lags(spark: SparkSession, data_dir: str) -> DataFrame:
     records = topic_records(spark, data_dir, columns=("msg_value", "msg_ts"))
-    log = cl.changelog_with_wire_op(records, POSTS, keep=("msg_value", "msg_ts"))
-    source_ts = F.from_json("msg_value", "source STRUCT<ts_ms: DOUBLE>")["source"]["ts_ms"]
-    return mon.capture_lags(log.withColumn("source_ts_ms", F.round(source_ts).try_cast("bigint")))
+    decoded = decode_changes(records.filter(F.col("msg_value").isNotNull()), POSTS, keep=("msg_ts",), extra=COMMIT_TIME)
+    log = decoded.filter(F.col("reason").isNull())
+    return mon.capture_lags(log.withColumn("source_ts_ms", rounded_ms(F.col("source.ts_ms"))))
 
 
 def capture_latency(spark: SparkSession, data_dir: str) -> DataFrame:

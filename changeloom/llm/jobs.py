@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from changeloom.llm import (chat, decontamination, language, neardup, packing, passages, planes, quality, secrets,
-                            sharding)
+from changeloom.llm import (chat, decontamination, language, neardup, packing, passages, planes, prefixes, quality,
+                            secrets, sharding)
 from changeloom.session import materialize, new_work_dir
 
 
@@ -56,6 +57,13 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     return chat.read_conversations(materialize(chat.format_conversations(conversations), "examples"))
 
 
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """All sequences of turns that conversations begin with, their members, and what sharing them would save."""
+    nodes = prefixes.digest_ends(prefixes.prefix_tree(turns, conversations))
+    return nodes.select("conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children",
+                        "n_leaves", F.col("saved_chars").alias("saved_tokens"), "ends_sha256")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All passages that an earlier document, or place, has already."""
     return passages.repeated_passages(documents(spark, data_dir))

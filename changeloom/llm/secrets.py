@@ -31,7 +31,7 @@ ALLOWED = re.compile(r"[-_/=+]*(?:[A-Za-z]+[-_/=+]+)*[A-Za-z]*|[-_/=+0-9]+"
                      r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}")
 
 #: The same for letters of one case with digits: a word with a number before or after it.
-NUMBERED = re.compile(r"[0-9]*[A-Za-z]*[0-9]*")
+NUMBERED = re.compile(r"[0-9]*+[A-Za-z]*+[0-9]*+")
 
 #: Alphabets searched for random runs: candidate strings, least bits per character of a window, and what is no secret.
 #: A window of a random key reaches the least in 999 of 1000 cases for the first four, and in about 94 of 100 for the last,

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.llm import (chat, decontamination, language, neardup, packing, passages, planes, prefixes, quality,
-                            secrets, sharding)
+from changeloom.llm import (chat, decontamination, fingerprints, language, neardup, packing, passages, planes,
+                            prefixes, quality, secrets, sharding)
 from changeloom.session import materialize, new_work_dir
 
 
@@ -64,6 +64,18 @@ def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
                         "n_leaves", F.col("saved_chars").alias("saved_tokens"), "ends_sha256")
 
 
+def compared_fingerprints(docs: DataFrame) -> DataFrame:
+    """The fingerprints of each document's text and edited_text, and how like the first is to the second and to next_text's."""
+    found = fingerprints.add_sketches(docs, {"text": "own", "edited_text": "edited", "next_text": "next"})
+    return found.select(
+        "doc_id", F.char_length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
+        *[F.array_join(F.col(c).cast("array<string>"), " ").alias(name)
+          for c, name in (("own", "fingerprint"), ("edited", "edited_fingerprint"))],
+        fingerprints.resemblance("own", "edited").alias("near_edited"),
+        fingerprints.resemblance("own", "next").alias("near_next"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All passages that an earlier document, or place, has already."""
     return passages.repeated_passages(documents(spark, data_dir))

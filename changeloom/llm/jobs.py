@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.llm import (chat, decontamination, fingerprints, language, neardup, packing, passages, planes,
-                            prefixes, quality, secrets, sharding)
+from changeloom.llm import (chat, decontamination, fingerprints, language, neardup, negatives, packing, passages,
+                            planes, prefixes, quality, secrets, sharding)
 from changeloom.session import materialize, new_work_dir
 
 
@@ -76,6 +76,11 @@ def compared_fingerprints(docs: DataFrame) -> DataFrame:
         fingerprints.resemblance("own", "next").alias("near_next"))
 
 
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Up to ten hard negatives for each of the five nearest positives of every hundredth vector."""
+    return negatives.mine_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All passages that an earlier document, or place, has already."""
     return passages.repeated_passages(documents(spark, data_dir))

@@ -1,6 +1,4 @@
-"""Keyed building blocks: winners per key, ordered scans that resist hot keys,
-and broadcasts guarded by a size check.
-"""
+"""Keyed building blocks: winners per key, and ordered scans that resist hot keys."""
 
 from __future__ import annotations
 
@@ -9,10 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count a lookup side may have before it is broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -85,13 +79,3 @@ def carry_before(df: DataFrame, keys: list[str], position: Column, order: list[s
     else:
         result = F.greatest(fold(F.col("_val"), within), F.col("_in"))
     return joined.withColumn(out, result).drop("_chunk", "_val", "_in")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows. A larger side is left to a
-    shuffle join (with adaptive skew splitting).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -9,6 +9,8 @@ again with the same folders, a job resumes from its checkpoint.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both change topics landed once per record from the earliest offset."""
     work = new_work_dir(spark, "change_archive")
     run_to_end(jobs.land_records(stream_table(spark, data_dir, CHANGES), f"{work}/records", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/records")
+    return spark.read.parquet(f"{work}/records").drop("batch_id")
 
 
 def topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,18 +52,17 @@ def topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = tp.json_topic_scan(df, PLAIN_SCHEMA)
         return rows.filter(F.col("id").isNotNull()).select("id", "kafka_partition", "kafka_offset", "msg_ts")
 
-    run_to_end(jobs.materialized_view(jobs.distinct_stream(stream_table(spark, data_dir, PLAIN)), decode,
-                                f"{work}/table", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/table")
+    run_to_end(jobs.materialized_view(stream_table(spark, data_dir, PLAIN), decode, f"{work}/table", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/table").drop("batch_id")
 
 
 def materialized_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user transformation (here: the posts change-log view) applied to each new batch."""
     work = new_work_dir(spark, "posts_log_view")
-    stream = jobs.distinct_stream(stream_table(spark, data_dir, CHANGES, POSTS.topic))
+    stream = stream_table(spark, data_dir, CHANGES, POSTS.topic)
     run_to_end(jobs.materialized_view(stream, lambda df: cl.changelog_flatten(df, POSTS),
                                 f"{work}/table", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/table")
+    return spark.read.parquet(f"{work}/table").drop("batch_id")
 
 
 def changelog_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,18 +109,20 @@ def before_image_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer group resumes from its committed positions with its own checkpoint."""
+    """The records that each consumer group has still to read, from its committed positions on.
+
+    One stream reads the topics for all groups; each group then resumes from a checkpoint of its own.
+    """
     work = new_work_dir(spark, "group_reads")
     positions = mon.committed_positions(read_table(spark, data_dir, "group_offsets"))
-
-    def records() -> DataFrame:
-        streams = [stream_table(spark, data_dir, t).select("topic", "kafka_partition", "kafka_offset") for t in TOPIC_TABLES]
-        return streams[0].unionByName(streams[1]).unionByName(streams[2])
-
-    queries = jobs.resume_groups(positions, records, work)
-    for q in queries:
-        run_to_end(q)
-    return jobs.read_group_reads(spark, work, len(queries))
+    streams = [stream_table(spark, data_dir, t).select("topic", "kafka_partition", "kafka_offset") for t in TOPIC_TABLES]
+    run_to_end(jobs.deal_to_groups(reduce(DataFrame.unionByName, streams), positions, work))
+    reads = spark.createDataFrame([], jobs.GROUP_RECORD)
+    for group in [r.group_id for r in positions.select("group_id").distinct().orderBy("group_id").collect()]:
+        taken, upto = jobs.take_records(spark, work, group)
+        jobs.finish_records(spark, work, group, upto)
+        reads = reads.unionByName(taken)
+    return reads.select("group_id", "topic", "kafka_partition", "kafka_offset")
 
 
 def rebuild_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,44 +5,35 @@ Each function takes a streaming DataFrame of raw records (see
 returns the started ``StreamingQuery``. Nothing is dropped by a watermark: late
 changes lose to newer versions when the state is read instead.
 
-Exact repeats of a record (same topic, partition and offset) are removed with
-a streaming ``dropDuplicates``, whose state lives in the checkpoint. Writers
-that run per micro-batch overwrite only the batch's own output, so a retried
-batch changes nothing.
+Exact repeats of a record (same topic, partition and offset) land once, however
+late they come (see ``streaming.landed``). Tables that keep the last change of each
+key need no such care, since a repeat changes nothing there. Each micro-batch
+overwrites only its own output, so a retried batch changes nothing either.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import reduce
+from urllib.parse import quote
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from changeloom.functions.envelope import decode_changes, log_columns
 from changeloom.operators import charcount as cc
 from changeloom.operators import versions as vr
 from changeloom.operators.changefeed import changefeed_parse
-from changeloom.operators.images import changefeed_messages, effective_op
+from changeloom.operators.changelog import changelog_with_wire_op
+from changeloom.operators.images import before_image, changefeed_messages, last_images
+from changeloom.operators.monitoring import records_to_read
 from changeloom.sources.tables import RAW_TOPIC_SCHEMA, RECORD_ID
 from changeloom.spec import DEVICES, TableSpec
 from changeloom.streaming import merge as mg
 from changeloom.streaming import sinks
-
-# The per-key state function runs in Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def distinct_stream(stream: DataFrame) -> DataFrame:
-    """Each record once, however often and however late the source delivers it."""
-    return stream.dropDuplicates(RECORD_ID)
+from changeloom.streaming.landed import new_records
 
 
 def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -55,26 +46,55 @@ def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 # Landing and appending
 
 
+def _per_batch(stream: DataFrame, run: Callable[[DataFrame, int], None], checkpoint: str,
+               available_now: bool) -> StreamingQuery:
+    return _start(stream.writeStream.foreachBatch(run), checkpoint, available_now)
+
+
+def _stored_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids and batch of the records in a table written batch by batch, which may not exist yet."""
+    schema = T.StructType([*[f for f in RAW_TOPIC_SCHEMA if f.name in RECORD_ID], T.StructField("batch_id", T.IntegerType())])
+    return (spark.read.schema(schema).parquet(root) if sinks.path_exists(spark, root) else spark.createDataFrame([], schema))
+
+
 def land_records(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """The raw archive: each record once, columns unchanged (tombstones and junk kept)."""
-    return _start(distinct_stream(stream).writeStream.format("parquet").option("path", target),
-                  checkpoint, available_now)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with new_records(batch, batch_id, checkpoint, lambda: _stored_ids(batch.sparkSession, target)) as new:
+            sinks.overwrite_batch(new, target, batch_id)
+
+    return _per_batch(stream, run, checkpoint, available_now)
 
 
 def materialized_view(stream: DataFrame, transform: Callable[[DataFrame], DataFrame] | str, target: str,
-                      checkpoint: str, available_now: bool = True, view: str = "new_rows") -> StreamingQuery:
-    """Apply a query to newly arrived rows and append its result to ``target``.
+                      checkpoint: str, available_now: bool = True, view: str = "new_rows",
+                      records: bool = True) -> StreamingQuery:
+    """Apply a query to each batch of newly arrived rows and append its result to ``target``.
 
     ``transform`` is a DataFrame function, or SQL text that reads the new rows
-    from the temporary view ``view``. The file sink commits each batch in its
-    log, so a batch lands exactly once.
+    from the temporary view ``view``. The query may be any batch query; an aggregate,
+    say, is one over the new rows. If they are ``records`` of a topic, each counts
+    once, however often it is delivered. Their ids are kept beside the checkpoint, as the
+    result need not hold them.
     """
-    if isinstance(transform, str):
-        stream.createOrReplaceTempView(view)
-        result = stream.sparkSession.sql(transform)
-    else:
-        result = stream.transform(transform)
-    return _start(result.writeStream.format("parquet").option("path", target), checkpoint, available_now)
+    ids = f"{checkpoint}/landed/ids"
+
+    def query(rows: DataFrame, batch_id: int) -> None:
+        if isinstance(transform, str):
+            rows.createOrReplaceTempView(view)
+            rows = rows.sparkSession.sql(transform)
+        else:
+            rows = rows.transform(transform)
+        sinks.overwrite_batch(rows, target, batch_id)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if not records:
+            return query(batch, batch_id)
+        with new_records(batch, batch_id, checkpoint, lambda: _stored_ids(batch.sparkSession, ids)) as new:
+            sinks.overwrite_batch(new.select(*RECORD_ID), ids, batch_id)
+            query(new, batch_id)
+
+    return _per_batch(stream, run, checkpoint, available_now)
 
 
 def log_schema(spec: TableSpec) -> T.StructType:
@@ -95,6 +115,12 @@ def read_change_log(spark: SparkSession, spec: TableSpec, log_root: str) -> Data
     return spark.read.schema(log_schema(spec)).parquet(log_root).drop("batch_id")
 
 
+def _logged_ids(spark: SparkSession, spec: TableSpec, log_root: str) -> DataFrame:
+    """Ids and batch of the records in a change log."""
+    return spark.read.schema(log_schema(spec)).parquet(log_root).select(
+        F.lit(spec.topic).alias("topic"), "kafka_partition", F.col("seq").alias("kafka_offset"), "batch_id")
+
+
 def append_change_log(stream: DataFrame, spec: TableSpec, log_root: str, rejects_root: str,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append valid changes to a log partitioned by event date, sorted by ts_ms.
@@ -106,7 +132,14 @@ def append_change_log(stream: DataFrame, spec: TableSpec, log_root: str, rejects
     create_change_log(stream.sparkSession, spec, log_root)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_changes(batch.filter(F.col("msg_value").isNotNull()), spec, keep=("msg_value",)).persist()
+        # A tombstone leaves nothing in either table, and neither does its repeat.
+        stored = lambda: _logged_ids(batch.sparkSession, spec, log_root).unionByName(
+            _stored_ids(batch.sparkSession, rejects_root).withColumn("topic", F.lit(spec.topic)))
+        with new_records(batch, batch_id, checkpoint, stored) as new:
+            append(new, batch_id)
+
+    def append(new: DataFrame, batch_id: int) -> None:
+        decoded = decode_changes(new.filter(F.col("msg_value").isNotNull()), spec, keep=("msg_value",)).persist()
         try:
             log = sinks.with_event_date(decoded.filter(F.col("reason").isNull()).select(*log_columns(spec)))
             sinks.overwrite_partitions(log.withColumn("batch_id", F.lit(batch_id)), log_root,
@@ -117,7 +150,7 @@ def append_change_log(stream: DataFrame, spec: TableSpec, log_root: str, rejects
         finally:
             decoded.unpersist()
 
-    return _start(distinct_stream(stream).writeStream.foreachBatch(run), checkpoint, available_now)
+    return _per_batch(stream, run, checkpoint, available_now)
 
 
 # ---------------------------------------------------------------------------
@@ -155,10 +188,16 @@ def replicate(stream: DataFrame, spec: TableSpec, root: str, checkpoint: str,
     t = create_replication_tables(spark, spec, root)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        decoded = decode_changes(batch.filter(F.col("msg_value").isNotNull()), spec, keep=("msg_value",)).persist()
+        # A rebuilt generation has the changes of earlier batches in its log, but not in its raw archive.
+        stored = lambda: _stored_ids(batch.sparkSession, t["raw"]).unionByName(
+            _logged_ids(batch.sparkSession, spec, t["log"]))
+        with new_records(batch, batch_id, checkpoint, stored) as new:
+            write(new, batch_id)
+
+    def write(new: DataFrame, batch_id: int) -> None:
+        decoded = decode_changes(new.filter(F.col("msg_value").isNotNull()), spec, keep=("msg_value",)).persist()
         try:
-            sinks.overwrite_batch(batch, t["raw"], batch_id)
+            sinks.overwrite_batch(new, t["raw"], batch_id)
             valid = decoded.filter(F.col("reason").isNull()).select(*log_columns(spec))
             log = sinks.with_event_date(valid).withColumn("batch_id", F.lit(batch_id))
             sinks.overwrite_partitions(log, t["log"], ["event_date", "batch_id"], ["ts_ms", "seq"])
@@ -168,9 +207,8 @@ def replicate(stream: DataFrame, spec: TableSpec, root: str, checkpoint: str,
             sinks.overwrite_batch(vr.version_rows(valid, spec), t["versions"], batch_id)
         finally:
             decoded.unpersist()
-            batch.unpersist()
 
-    return _start(distinct_stream(stream).writeStream.foreachBatch(run), checkpoint, available_now)
+    return _per_batch(stream, run, checkpoint, available_now)
 
 
 def read_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -238,23 +276,36 @@ def maintain_char_counts(stream: DataFrame, spec: TableSpec, base: DataFrame | N
                          checkpoint: str, column: str = "text", available_now: bool = True) -> StreamingQuery:
     """Keep signed character counts of ``column`` from a change stream.
 
-    Records with equal values count once (a streaming dedupe on the value's
-    hash). Each batch writes its deltas, then a new counts generation
-    ``gen=N`` = the previous generation plus the deltas; a retried batch
-    rebuilds the same generation from the same inputs.
+    Records with equal values count once. A copy has the capture time of the first,
+    so a batch is compared with the stored value hashes of its own days alone.
+    Each batch writes its deltas, then a new counts generation ``gen=N`` = the
+    previous generation plus the deltas; a retried batch rebuilds the same
+    generation from the same inputs.
     """
     spark = stream.sparkSession
-    counts_root, deltas_root = f"{root}/counts", f"{root}/deltas"
+    counts_root, deltas_root, seen_root = f"{root}/counts", f"{root}/deltas", f"{root}/seen"
+    seen_schema = "value_hash string, event_date date, batch_id int"
     if not sinks.path_exists(spark, counts_root):
         start = cc.char_counts(base, column) if base is not None else \
             spark.createDataFrame([], "char_ string, count bigint")
         start.write.parquet(f"{counts_root}/gen=-1")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_changes(batch, spec)
-        log = decoded.filter(F.col("reason").isNull()).select(*log_columns(spec))
-        deltas = cc.signed_char_totals(cc.signed_texts(log, column))
-        sinks.overwrite_batch(deltas, deltas_root, batch_id)
+        decoded = decode_changes(batch.filter(F.col("msg_value").isNotNull()), spec, keep=("msg_value",))
+        hashed = decoded.filter(F.col("reason").isNull()).withColumn("value_hash", F.sha2("msg_value", 256))
+        log = sinks.with_event_date(hashed.drop("msg_value").dropDuplicates(["value_hash"])).persist()
+        try:
+            days = [r.event_date for r in log.select("event_date").distinct().collect()]
+            new = log
+            if days and sinks.path_exists(spark, seen_root):
+                seen = spark.read.schema(seen_schema).parquet(seen_root).filter(
+                    F.col("event_date").isin(days) & (F.col("batch_id") < batch_id))
+                new = log.join(seen.select("event_date", "value_hash"), ["event_date", "value_hash"], "left_anti")
+            sinks.overwrite_batch(cc.signed_char_totals(cc.signed_texts(new, column)), deltas_root, batch_id)
+            sinks.overwrite_partitions(new.select("value_hash", "event_date", F.lit(batch_id).alias("batch_id")), seen_root,
+                                       ["event_date", "batch_id"], [])
+        finally:
+            log.unpersist()
         prev = sinks.latest_numbered(spark, counts_root, "gen", below=batch_id)
         previous = spark.read.parquet(f"{counts_root}/gen={prev}")
         fresh = spark.read.parquet(f"{deltas_root}/batch_id={batch_id}")
@@ -262,9 +313,7 @@ def maintain_char_counts(stream: DataFrame, spec: TableSpec, base: DataFrame | N
                  .filter(F.col("count") != 0))
         total.write.mode("overwrite").parquet(f"{counts_root}/gen={batch_id}")
 
-    deduped = (stream.filter(F.col("msg_value").isNotNull())
-               .withColumn("_h", F.sha2(F.col("msg_value"), 256)).dropDuplicates(["_h"]).drop("_h"))
-    return _start(deduped.writeStream.foreachBatch(run), checkpoint, available_now)
+    return _per_batch(stream, run, checkpoint, available_now)
 
 
 def read_char_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -303,7 +352,7 @@ def upsert_replica(stream: DataFrame, spec: TableSpec, initial: DataFrame, root:
         log = decoded.filter(F.col("reason").isNull()).select(*log_columns(spec))
         mg.merge_batch(spark, vr.version_rows(log, spec), root, batch_id, keys, replica_order(), payload, fold_every)
 
-    return _start(distinct_stream(stream).writeStream.foreachBatch(run), checkpoint, available_now)
+    return _per_batch(stream, run, checkpoint, available_now)
 
 
 def read_replica(spark: SparkSession, spec: TableSpec, root: str) -> DataFrame:
@@ -342,7 +391,7 @@ def sync_devices(stream: DataFrame, root: str, checkpoint: str, spec: TableSpec
         rows = changefeed_parse(batch, spec).withColumn("deleted", (F.col("op") == "d").cast("int"))
         mg.merge_batch(spark, rows.select(*keys, *payload), root, batch_id, keys, device_order(), payload, fold_every)
 
-    return _start(distinct_stream(stream).writeStream.foreachBatch(run), checkpoint, available_now)
+    return _per_batch(stream, run, checkpoint, available_now)
 
 
 def read_devices(spark: SparkSession, root: str, spec: TableSpec = DEVICES) -> DataFrame:
@@ -355,122 +404,86 @@ def read_devices(spark: SparkSession, root: str, spec: TableSpec = DEVICES) -> D
 # Before-images on an unbounded stream
 
 
-def _image_state(key, batches: Iterator[pd.DataFrame], state: GroupState, names: list[str],
-                 key_col: str, stamp: str) -> Iterator[pd.DataFrame]:
-    """Per key: rebuild before-images of this batch's changes in seq order.
+def before_images(stream: DataFrame, spec: TableSpec, root: str, checkpoint: str, fold_every: int = 10,
+                  available_now: bool = True, publish: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Rebuild before-images continuously; write the rows and publish keyed changefeed messages.
 
-    The state holds the key's last stamped after-image as one JSON string, so
-    its schema never changes when the table gains columns.
-    """
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "kafka_partition"])
-    stored = json.loads(state.get[0]) if state.exists else None
-    before_out, after_out = [], []
-    for op, ts, after_json, before_key in zip(rows["op"], rows["ts_ms"], rows["after_json"], rows["before_key"]):
-        ts = int(ts)
-        if op in ("c", "u"):
-            img = json.loads(after_json)
-            img[stamp] = ts
-            before = None if op == "c" else (stored if stored is not None else {c: None for c in names})
-            after_out.append(json.dumps(img))
-            before_out.append(None if before is None else json.dumps(before))
-            stored = img
-        else:
-            if stored is not None:
-                before = dict(stored)
-                before[stamp] = ts
-            else:
-                before = {c: None for c in names}
-                before[key_col] = None if before_key is None or pd.isna(before_key) else int(before_key)
-                before[stamp] = ts
-            before_out.append(json.dumps(before))
-            after_out.append(None)
-    if stored is not None:
-        state.update((json.dumps(stored),))
-    yield pd.DataFrame({"kafka_partition": rows["kafka_partition"].astype("int32").values,
-                        "seq": rows["seq"].astype("int64").values,
-                        "ts_ms": rows["ts_ms"].astype("int64").values,
-                        "op": rows["op"].values, "before_json": before_out, "after_json": after_out})
-
-
-def rebuild_images_stream(stream: DataFrame, spec: TableSpec, stamp: str = "updated_at") -> DataFrame:
-    """The before-image rebuild as a stateful streaming transformation.
-
-    Grouped by the key each change is looked up under; the state survives
-    restarts through the checkpoint.
+    The last image of every key is kept in a keyed table, as it was after each
+    batch. A batch runs the batch operator on its own changes and the images from
+    before it. Records must arrive in the order of their offsets, as a topic delivers them.
+
+    Messages go to ``root/messages`` unless ``publish(messages, batch_id)`` sends them elsewhere.
     """
-    key = spec.keys[0]
-    decoded = decode_changes(stream.filter(F.col("msg_value").isNotNull()), spec)
-    valid = decoded.filter(F.col("reason").isNull()).withColumn(
-        "op", effective_op(F.col("wire_op"), F.col("op")))
-    after = F.to_json(F.struct(*[F.col(f"after_{c}").alias(c) for c in spec.names]), {"ignoreNullFields": "false"})
-    lookup = F.when(F.col("op") == "d", F.col(f"before_{key}")).otherwise(F.col(f"after_{key}"))
-    staged = valid.select(lookup.alias("_lk"), "kafka_partition", "seq", "ts_ms", "op",
-                          F.when(F.col("op") != "d", after).alias("after_json"),
-                          F.col(f"before_{key}").cast("string").alias("before_key"))
-    fn = partial(_image_state, names=spec.names, key_col=key, stamp=stamp)
-    out = staged.groupBy("_lk").applyInPandasWithState(
-        fn, "kafka_partition int, seq long, ts_ms long, op string, before_json string, after_json string",
-        "image string", "append", "NoTimeout")
-    image = spec.row_schema()
-    b = F.from_json("before_json", image)
-    a = F.from_json("after_json", image)
-    return out.select("kafka_partition", "seq", "ts_ms", "op",
-                      *[b[c].alias(f"before_{c}") for c in spec.names],
-                      *[a[c].alias(f"after_{c}") for c in spec.names])
-
-
-def before_images(stream: DataFrame, spec: TableSpec, root: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Rebuild before-images continuously; write the rows and publish keyed changefeed messages."""
-    rows_root, messages_root = f"{root}/rows", f"{root}/messages"
+    spark = stream.sparkSession
+    rows_root, table = f"{root}/rows", f"{root}/images"
+    keys, order = list(spec.keys), [F.col("seq"), F.col("kafka_partition")]
+    payload = [c for c in spec.names if c not in keys] + ["seq", "kafka_partition"]
+    schema = T.StructType([*[T.StructField(c, spec.type_of(c)) for c in [*keys, *payload[:-2]]],
+                           T.StructField("seq", T.LongType()), T.StructField("kafka_partition", T.IntegerType())])
+    mg.init_target(spark, spark.createDataFrame([], schema), table)
+
+    def stored_ids() -> DataFrame:
+        ids = "kafka_partition int, seq long, batch_id int"
+        rows = spark.read.schema(ids).parquet(rows_root) if sinks.path_exists(spark, rows_root) else spark.createDataFrame([], ids)
+        return rows.withColumnRenamed("seq", "kafka_offset").withColumn("topic", F.lit(spec.topic))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            sinks.overwrite_batch(batch, rows_root, batch_id)
-            sinks.overwrite_batch(changefeed_messages(batch, spec), messages_root, batch_id)
-        finally:
-            batch.unpersist()
+        with new_records(batch, batch_id, checkpoint, stored_ids) as new:
+            before = mg.read_merged(spark, table, keys, order, payload, upto=batch_id - 1, schema=schema)
+            images = before_image(changelog_with_wire_op(new, spec), spec, stored=before)
+            sinks.overwrite_batch(images, rows_root, batch_id)
+        done = spark.read.parquet(f"{rows_root}/batch_id={batch_id}")
+        messages = changefeed_messages(done, spec)
+        if publish:
+            publish(messages, batch_id)
+        else:
+            sinks.overwrite_batch(messages, f"{root}/messages", batch_id)
+        mg.merge_batch(spark, last_images(done, spec), table, batch_id, keys, order, payload, fold_every, schema)
 
-    images = rebuild_images_stream(distinct_stream(stream), spec)
-    return _start(images.writeStream.foreachBatch(run), checkpoint, available_now)
+    return _per_batch(stream, run, checkpoint, available_now)
 
 
 # ---------------------------------------------------------------------------
 # Consumer groups
 
 
-def resume_groups(positions: DataFrame, records: Callable[[], DataFrame], root: str,
-                  available_now: bool = True) -> list[StreamingQuery]:
-    """One stream per consumer group, each resuming from the group's positions.
+GROUP_RECORD = "topic string, kafka_partition int, kafka_offset long, group_id string"
 
-    ``positions`` holds (group_id, topic, kafka_partition, position);
-    ``records()`` builds a fresh stream of (topic, kafka_partition,
-    kafka_offset) rows. Each group writes the records it has still to read to
-    ``root/reads/group=<n>`` with its own checkpoint ``root/checkpoints/group=<n>``,
-    so groups progress independently and restart where they stopped. Group
-    ids are metadata (few); the group's positions are joined as a broadcast
-    static table after a size check.
+
+def deal_to_groups(stream: DataFrame, positions: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Read the topics once and deal each record to all consumer groups that have still to read it.
+
+    ``positions`` holds (group_id, topic, kafka_partition, position): a group gets the
+    records from its position on. Each batch writes one folder per group, and a
+    group takes them up from there in its own time (see ``take_records``).
     """
-    from changeloom.operators.monitoring import records_to_read
+    checkpoint, ids, dealt = f"{root}/checkpoint", f"{root}/records", f"{root}/dealt"
 
-    groups = sorted(r.group_id for r in positions.select("group_id").distinct().collect())
-    started = []
-    for i, group in enumerate(groups):
-        mine = positions.filter(F.col("group_id") == group)
-        pending = records_to_read(mine, records().dropDuplicates(RECORD_ID)).select(
-            "group_id", "topic", "kafka_partition", "kafka_offset")
-        writer = (pending.writeStream.format("parquet").option("path", f"{root}/reads/group={i}"))
-        started.append(_start(writer, f"{root}/checkpoints/group={i}", available_now))
-    return started
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with new_records(batch.select(*RECORD_ID), batch_id, checkpoint, lambda: _stored_ids(batch.sparkSession, ids)) as new:
+            sinks.overwrite_batch(new, ids, batch_id)
+            (records_to_read(positions, new).select(*RECORD_ID, "group_id")
+             .write.mode("overwrite").partitionBy("group_id").parquet(f"{dealt}/batch_id={batch_id}"))
 
+    return _per_batch(stream, run, checkpoint, available_now)
 
-def read_group_reads(spark: SparkSession, root: str, groups: int) -> DataFrame:
-    """The records of all groups, each folder read through its own commit log.
 
-    A file that a failed attempt left behind is in no log and is not read.
-    """
-    schema = "group_id string, topic string, kafka_partition int, kafka_offset long"
-    none = spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName,
-                  [spark.read.schema(schema).parquet(f"{root}/reads/group={i}") for i in range(groups)], none)
+def take_records(spark: SparkSession, root: str, group: str) -> tuple[DataFrame, int]:
+    """The records dealt to ``group`` since it last finished, and the batch to name in ``finish_records``."""
+    done = sinks.latest_numbered(spark, _progress(root, group), "upto")
+    batches = [n for n in sinks.committed_numbers(spark, f"{root}/dealt", "batch_id") if done is None or n > done]
+    if not batches:
+        return spark.createDataFrame([], GROUP_RECORD), -1 if done is None else done
+    paths = [f"{root}/dealt/batch_id={n}" for n in batches]
+    parts = [spark.read.schema(GROUP_RECORD).parquet(p).filter(F.col("group_id") == group) for p in paths]
+    return reduce(DataFrame.unionByName, parts), batches[-1]
+
+
+def finish_records(spark: SparkSession, root: str, group: str, batch_id: int) -> None:
+    """Note that ``group`` has worked through all batches up to ``batch_id``; other groups are not touched."""
+    done = spark.createDataFrame([(group, batch_id)], "group_id string, batch_id int")
+    done.write.mode("overwrite").parquet(f"{_progress(root, group)}/upto={batch_id}")
+
+
+def _progress(root: str, group: str) -> str:
+    return f"{root}/progress/{quote(group, safe='')}"

@@ -19,6 +19,7 @@ neither.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from changeloom.functions.keyed import latest_per_key
 from changeloom.streaming.sinks import committed_numbers, latest_numbered, overwrite_batch, path_exists
@@ -31,11 +32,14 @@ def init_target(spark: SparkSession, rows: DataFrame, root: str) -> None:
 
 
 def read_merged(spark: SparkSession, root: str, keys: list[str], order: list[Column], payload: list[str],
-                upto: int | None = None) -> DataFrame:
-    """One row per key, delete markers included, after the last batch (or after batch ``upto``)."""
+                upto: int | None = None, schema: StructType | None = None) -> DataFrame:
+    """One row per key, delete markers included, after the last batch (or after batch ``upto``).
+
+    ``schema`` may have columns that were added later; rows from before have NULL there.
+    """
     below = None if upto is None else upto + 1
     covers = latest_numbered(spark, f"{root}/base", "covers", below=below)
-    base = spark.read.parquet(f"{root}/base/covers={covers}")
+    base = (spark.read.schema(schema) if schema else spark.read).parquet(f"{root}/base/covers={covers}")
     later = [n for n in committed_numbers(spark, f"{root}/changes", "batch_id")
              if n > covers and (upto is None or n <= upto)]
     if not later:
@@ -44,17 +48,11 @@ def read_merged(spark: SparkSession, root: str, keys: list[str], order: list[Col
     return latest_per_key(base.unionByName(changes), keys, order, payload)
 
 
-def merge_batch(spark: SparkSession, rows: DataFrame, root: str, batch_id: int, keys: list[str],
-                order: list[Column], payload: list[str], fold_every: int) -> None:
-    """Merge the rows of one batch into the table; a batch merged before changes nothing.
-
-    The rows of such a batch are still read, since the stream's own state is
-    committed by reading them.
-    """
-    if path_exists(spark, f"{root}/changes/batch_id={batch_id}/_SUCCESS"):
-        rows.write.format("noop").mode("overwrite").save()
-    else:
+def merge_batch(spark: SparkSession, rows: DataFrame, root: str, batch_id: int, keys: list[str], order: list[Column],
+                payload: list[str], fold_every: int, schema: StructType | None = None) -> None:
+    """Merge the rows of one batch into the table; a batch merged before changes nothing."""
+    if not path_exists(spark, f"{root}/changes/batch_id={batch_id}/_SUCCESS"):
         overwrite_batch(latest_per_key(rows, keys, order, payload), f"{root}/changes", batch_id)
     if (batch_id + 1) % fold_every == 0 and not path_exists(spark, f"{root}/base/covers={batch_id}/_SUCCESS"):
-        (read_merged(spark, root, keys, order, payload, upto=batch_id)
+        (read_merged(spark, root, keys, order, payload, upto=batch_id, schema=schema)
          .write.mode("overwrite").parquet(f"{root}/base/covers={batch_id}"))

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from changeloom.operators import changelog as cl
 from changeloom.operators import images as im
-from changeloom.spec import POSTS
+from changeloom.spec import POST_TAGS, POSTS
 from tests.feeds import envelope, img, records
 
 NULLS = (None,) * 6
@@ -58,10 +58,24 @@ def test_images_follow_offsets_where_the_broker_clock_runs_backwards(spark):
 def test_changefeed_convert_nulls(spark):
     vals = [envelope("c", 1, None, img(1, "a")), envelope("u", 2, None, img(2, "b")), envelope("d", 3, {"id": 1}, None)]
     log = cl.changelog_with_wire_op(records(spark, vals), POSTS, keep=("msg_ts",))
-    conv = im.changefeed_convert(im.before_image(log, POSTS), POSTS).orderBy("seq").collect()
-    assert conv[0].before is None and json.loads(conv[0].after)["updated_at"] == 1
-    assert json.loads(conv[1].before) == {c: None for c in POSTS.names}
-    assert conv[2].after is None and conv[2].updated == 3
     msgs = im.changefeed_messages(im.before_image(log, POSTS), POSTS).orderBy("seq").collect()
     assert [json.loads(m.msg_key) for m in msgs] == [{"id": 1}, {"id": 2}, {"id": 1}]
     assert json.loads(msgs[2].msg_value)["after"] is None
+    conv = [json.loads(m.msg_value) for m in msgs]
+    assert conv[0]["before"] is None and conv[0]["after"]["updated_at"] == 1
+    assert conv[1]["before"] == {c: None for c in POSTS.names}
+    assert conv[2]["updated"] == 3
+
+
+def test_images_of_rows_with_two_key_columns_do_not_mix(spark):
+    def link(post, tag, weight):
+        return {"post_id": post, "tag_id": tag, "weight": weight, "note": None, "created_at": 0, "updated_at": 0}
+
+    vals = [envelope("c", 1, None, link(1, 1, 5)), envelope("c", 2, None, link(1, 2, 6)),
+            envelope("u", 3, None, link(1, 1, 7)), envelope("d", 4, {"post_id": 1, "tag_id": 2}, None),
+            envelope("d", 5, {"post_id": 9, "tag_id": 2}, None)]
+    images = im.before_image(cl.changelog_with_wire_op(records(spark, vals), POST_TAGS), POST_TAGS)
+    found = [(r.before_post_id, r.before_tag_id, r.before_weight, r.before_updated_at) for r in images.orderBy("seq").collect()]
+    assert found == [(None,) * 4, (None,) * 4, (1, 1, 5, 1), (1, 2, 6, 4), (9, 2, None, 5)]
+    keys = [json.loads(m.msg_key) for m in im.changefeed_messages(images, POST_TAGS).orderBy("seq").collect()]
+    assert keys[3] == {"post_id": 1, "tag_id": 2}

@@ -1,6 +1,8 @@
 import collections
 import glob
+import json
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from changeloom.operators import images as im
 from changeloom.operators import versions as vr
 from changeloom.sources import distinct_records, read_topic_stream
 from changeloom.spec import POSTS
-from changeloom.streaming import jobs
+from changeloom.streaming import jobs, landed
 from tests.feeds import golden_values, odd_values, records
 from tests.test_merges import random_feed
 
@@ -201,8 +203,8 @@ def test_materialized_view_from_sql_text(spark, scratch):
     src = f"{scratch}/in"
     write_parts(df, src, 2)
     sql = "SELECT kafka_partition, kafka_offset FROM new_rows WHERE msg_value IS NULL OR msg_value = ''"
-    run(jobs.materialized_view(jobs.distinct_stream(stream_of(spark, src)), sql, f"{scratch}/view", f"{scratch}/ck"))
-    got = rows(spark.read.parquet(f"{scratch}/view"))
+    run(jobs.materialized_view(stream_of(spark, src), sql, f"{scratch}/view", f"{scratch}/ck"))
+    got = rows(spark.read.parquet(f"{scratch}/view").drop("batch_id"))
     want = rows(distinct_records(df).filter("msg_value IS NULL OR msg_value = ''").select("kafka_partition", "kafka_offset"))
     assert got == want and len(want) == 2
 
@@ -223,13 +225,46 @@ def test_consumer_groups_resume_from_their_own_checkpoints(spark, scratch):
                                      ("b", "src.public.posts", 0, 110, t + dt2.timedelta(1))],
                                     "group_id string, topic string, kafka_partition int, committed_offset long, committed_at timestamp")
     positions = committed_positions(offsets)
-    records = lambda: stream_of(spark, src).select("topic", "kafka_partition", "kafka_offset")
-    for q in jobs.resume_groups(positions, records, root):
-        run(q)
+    got = collections.Counter()
+
+    def read(group):
+        taken, upto = jobs.take_records(spark, root, group)
+        got.update((r.group_id, r.kafka_offset) for r in taken.collect())
+        jobs.finish_records(spark, root, group, upto)
+
+    run(jobs.deal_to_groups(stream_of(spark, src), positions, root))
+    read("a")
     os.rename(f"{hidden}/{os.path.basename(staged[-1])}", staged[-1])
-    for q in jobs.resume_groups(positions, records, root):
-        run(q)
-    got = collections.Counter((r.group_id, r.kafka_offset) for r in jobs.read_group_reads(spark, root, 2).collect())
+    run(jobs.deal_to_groups(stream_of(spark, src), positions, root))
+    drop_last_commit(f"{root}/checkpoint")
+    run(jobs.deal_to_groups(stream_of(spark, src), positions, root))
+    for group in ("a", "b", "a"):
+        read(group)
     offs = sorted({r.kafka_offset for r in df.collect()})
     want = collections.Counter([("a", o) for o in offs] + [("b", o) for o in offs if o >= 110])
     assert got == want
+
+
+def test_repeats_in_any_later_batch_land_once_and_leave_little_state(spark, scratch):
+    df = feed(spark)
+    src, ck = f"{scratch}/in", f"{scratch}/ck"
+    write_parts(df, src, 4)
+    first = sorted(glob.glob(f"{src}/part-*.parquet"))
+    for k, name in enumerate([2, 0, 3]):  # whole files again, in another order
+        shutil.copy(first[name], f"{src}/part-{4 + k:03d}.parquet")
+    run(jobs.land_records(stream_of(spark, src), f"{scratch}/raw", ck))
+    drop_last_commit(ck)
+    run(jobs.land_records(stream_of(spark, src), f"{scratch}/raw", ck))
+    assert rows(spark.read.parquet(f"{scratch}/raw").drop("batch_id")) == rows(distinct_records(df))
+    assert not glob.glob(f"{ck}/state/*")
+    for path in glob.glob(f"{ck}/landed/*.json"):
+        spans = json.load(open(path))
+        assert sum(len(s) for *_, s in spans) <= landed.MOST_SPANS * len(spans)
+
+
+def test_intervals_cover_all_offsets_in_few_spans():
+    spans = [(10 * k, 10 * k + k % 9) for k in range(100)]
+    joined = landed.join_spans(spans[::-1] + spans[3:7], most=5)
+    assert len(joined) == 5 and all(any(a <= x and y <= b for a, b in joined) for x, y in spans)
+    assert landed.join_spans([(4, 6), (1, 3), (9, 9)]) == [(1, 6), (9, 9)]
+    assert landed.shared({("t", 0): [(1, 6), (9, 9)]}, {("t", 0): [(5, 9)], ("t", 1): [(1, 9)]}) == {("t", 0): [(5, 6), (9, 9)]}

@@ -95,6 +95,7 @@ def rounded_ms(ts: Column) -> Column:
 
 def exact_decimal(text: Column) -> Column:
     """A JSON number as DECIMAL(38, 9); NULL if it is none or has digits beyond that."""
+    text = F.when(~text.rlike("[eE]-0*[1-9]\\d{3}"), text)  # the cast fails, rather than gives NULL, on such exponents
     value, finer = text.try_cast("decimal(38,9)"), text.try_cast("decimal(38,20)")
     lost = F.when(text.rlike("[eE]"), F.coalesce(value != finer, F.lit(False))) \
         .otherwise(text.rlike("\\.\\d{9}\\d*[1-9]"))

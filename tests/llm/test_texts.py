@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -150,3 +151,9 @@ def test_held_out_languages_are_predicted(spark):
     found = language.identify_documents(docs).join(docs, "doc_id").filter("held_out")
     assert found.count() > 10 and found.filter("lang_pred = lang").count() >= 0.95 * found.count()
     assert re.fullmatch("und", language.identify_documents(docs.selectExpr("doc_id", "'12' AS text", "lang")).first()[2])
+
+
+def test_a_million_digits_are_scanned_in_linear_time():
+    start = time.process_time()
+    assert secrets.find_secrets("7" * 1_000_000 + "a1a") is not None
+    assert time.process_time() - start < 20

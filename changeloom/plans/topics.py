@@ -10,8 +10,10 @@ from pyspark.sql import types as T
 
 from changeloom.functions.envelope import decode_changes, rounded_ms
 from changeloom.functions.flatten import struct_flatten as flatten
+from changeloom.functions.times import utc_date
 from changeloom.operators import changelog as cl
 from changeloom.operators import monitoring as mon
+from changeloom.operators import rollups
 from changeloom.operators import topics as tp
 from changeloom.plans.changes import CHANGES, current_state, posts_log, topic_records
 from changeloom.plans.dumps import WIDE_POSTS
@@ -92,11 +94,30 @@ def table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.table_growth(_log_both_topics(spark, data_dir))
 
 
-def _lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_commit_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts change log with each record's broker time and the time of its commit, where the source gives one."""
     records = topic_records(spark, data_dir, columns=("msg_value", "msg_ts"))
     decoded = decode_changes(records.filter(F.col("msg_value").isNotNull()), POSTS, keep=("msg_ts",), extra=COMMIT_TIME)
-    log = decoded.filter(F.col("reason").isNull())
-    return mon.capture_lags(log.withColumn("source_ts_ms", rounded_ms(F.col("source.ts_ms"))))
+    return decoded.filter(F.col("reason").isNull()).withColumn("source_ts_ms", rounded_ms(F.col("source.ts_ms")))
+
+
+def _lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.capture_lags(_with_commit_time(spark, data_dir))
+
+
+def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes, distinct posts and capture delays over 3 and 7 days, from stored daily states.
+
+    The states are first written from the changes delivered on their own day, and then updated with the late ones.
+    """
+    day, lag = utc_date(F.col("ts_ms")), F.unix_millis("msg_ts") - F.col("source_ts_ms")
+    log = _with_commit_time(spark, data_dir)
+    changes = materialize(log.select(
+        day.alias("day"), tp.change_key(log).alias("key"), lag.alias("lag_ms"),
+        (utc_date(F.unix_millis("msg_ts")) > day).alias("late")), "changes_by_day")
+    states = materialize(rollups.daily_states(changes.filter("NOT late")), "daily_states")
+    states = materialize(rollups.update_states(states, changes.filter("late")), "daily_states")
+    return rollups.period_rollup(states, (3, 7))
 
 
 def capture_latency(spark: SparkSession, data_dir: str) -> DataFrame:

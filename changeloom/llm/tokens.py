@@ -20,7 +20,7 @@ import numpy as np
 END_ID = 2
 
 #: Pieces of a generation. A worker remembers two: the one it fills, and the one before, whose pieces move on when used.
-GENERATION = 400_000
+GENERATION = 700_000
 
 #: White space other than single blanks and line ends, and the mark the cutter uses.
 _OTHER_SPACE = re.compile("[\x00\t\x0b-\x0d\x1c-\x1f\x85\xa0  -     　]")

@@ -42,8 +42,8 @@ def _times_ok(image: Column, spec: TableSpec) -> Column:
     return image.isNull() | ok
 
 
-def _valid_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Valid changefeed records with ``updated``, ``op`` and both images as text in ``e``.
+def _valid_changes(records: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid changefeed records with ``updated``, ``op``, both images as text in ``e``, and ``keep``.
 
     Valid: a JSON object whose ``updated`` casts to DECIMAL(38,10), with a
     non-null image holding the key and ISO times without zone. ``op`` is 'c'
@@ -52,24 +52,25 @@ def _valid_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     env, is_object = parse_json_object(F.col("msg_value"), _envelope_schema(spec))
     staged = parsed_once(records.filter(F.col("msg_value").isNotNull()),
                          F.struct(env.alias("e"), is_object.alias("ok")), "_p",
-                         ["kafka_partition", "kafka_offset"]).select("kafka_partition", "kafka_offset", "_p.e", "_p.ok")
+                         ["kafka_partition", "kafka_offset", *keep]).select(
+        "kafka_partition", "kafka_offset", *keep, "_p.e", "_p.ok")
     before, after = F.col("e.before"), F.col("e.after")
     updated = F.col("e.updated").try_cast(VERSION_TYPE)
     key = spec.keys[0]
     has_key = (before.isNotNull() & before[key].isNotNull()) | (after.isNotNull() & after[key].isNotNull())
     valid = F.col("ok") & updated.isNotNull() & has_key & _times_ok(before, spec) & _times_ok(after, spec)
     op = F.when(before.isNull(), F.lit("c")).when(after.isNull(), F.lit("d")).otherwise(F.lit("u"))
-    return staged.filter(valid).select("kafka_partition", "kafka_offset", updated.alias("updated"), op.alias("op"), "e")
+    return staged.filter(valid).select("kafka_partition", "kafka_offset", updated.alias("updated"), op.alias("op"), "e", *keep)
 
 
-def changefeed_parse(records: DataFrame, spec: TableSpec = DEVICES) -> DataFrame:
+def changefeed_parse(records: DataFrame, spec: TableSpec = DEVICES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed change rows from changefeed records; invalid records and resolved marks give none.
 
     The row image is the after-image, or the before-image of a delete. Text is kept as sent.
     """
     image = F.coalesce("e.after", "e.before")
-    return _valid_changes(records, spec).select(
-        "kafka_partition", "kafka_offset", "updated", "op", *[_typed(image[c], t).alias(c) for c, t in spec.columns])
+    return _valid_changes(records, spec, keep).select(
+        "kafka_partition", "kafka_offset", "updated", "op", *[_typed(image[c], t).alias(c) for c, t in spec.columns], *keep)
 
 
 def changefeed_log(records: DataFrame, spec: TableSpec = DEVICES) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeloom.operators.changefeed import epoch_micros_ntz
 from changeloom.spec import TableSpec
 
 
@@ -49,20 +50,25 @@ def reconcile(expected: DataFrame, actual: DataFrame, keys: list[str], cols: lis
             .select(*[F.coalesce(F.col(f"e_{k}"), F.col(f"a_{k}")).alias(k) for k in keys], status.alias("status")))
 
 
-def conform_to_spec(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def conform_to_spec(rows: DataFrame, spec: TableSpec, defaults: dict[str, Column] | None = None) -> DataFrame:
     """Rows with a key, in declared column order and types.
 
-    Timestamps stored as epoch microseconds become TIMESTAMP instants; NULLs
-    stay NULL (defaults only apply to columns absent on insert).
+    Timestamps stored as epoch microseconds, or without a zone in UTC, become
+    TIMESTAMP instants. A declared column that ``rows`` lacks takes its value in
+    ``defaults``, or else NULL; NULLs in the columns it has stay NULL.
     """
     has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.keys])
     cols = []
     for c, t in spec.columns:
-        src = rows.schema[c].dataType
+        if c not in rows.columns:
+            cols.append((defaults or {}).get(c, F.lit(None)).cast(t).alias(c))
+            continue
+        value, src = F.col(c), rows.schema[c].dataType
+        if isinstance(t, T.TimestampType) and isinstance(src, T.TimestampNTZType):
+            value, src = epoch_micros_ntz(value), T.LongType()
         if isinstance(t, T.TimestampType) and isinstance(src, (T.LongType, T.IntegerType)):
-            cols.append(F.timestamp_micros(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c).cast(t).alias(c))
+            value = F.timestamp_micros(value)
+        cols.append(value.cast(t).alias(c))
     return rows.filter(has_key).select(*cols)
 
 

@@ -66,23 +66,23 @@ def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return vr.snapshot_load(d, POSTS, F.unix_millis("dumped_at"))
 
 
-def _replica_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def replica_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     initial = vr.snapshot_versions(dump(spark, data_dir, 1), POSTS, F.unix_millis("dumped_at"))
     return initial.unionByName(posts_versions(spark, data_dir, distinct=False))
 
 
 def replica_with_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vr.current_state(_replica_versions(spark, data_dir), POSTS)
+    return vr.current_state(replica_versions(spark, data_dir), POSTS)
 
 
 def state_as_of(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
     t = F.lit(as_of_ms) if as_of_ms is not None else dump_time_ms(spark, data_dir, 2)
-    return vr.current_state(_replica_versions(spark, data_dir).filter(F.col("version") <= t), POSTS)
+    return vr.current_state(replica_versions(spark, data_dir).filter(F.col("version") <= t), POSTS)
 
 
 def posts_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state of every post with its validity times, from the initial dump on."""
-    return vr.history(_replica_versions(spark, data_dir), POSTS)
+    return vr.history(replica_versions(spark, data_dir), POSTS)
 
 
 def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from changeloom.spec import POSTS
 _LOG = change_log_ctes(POSTS)
 _COLS = ", ".join(POSTS.names)
 _WIDE = ["id", "text", "counter", "state", "created_at", "updated_at", "age", "duration"]
-_DUMP2_MS = "(SELECT max(epoch_us(dumped_at)) // 1000 FROM post_dumps WHERE dump_id = 2)"
+DUMP2_MS = "(SELECT max(epoch_us(dumped_at)) // 1000 FROM post_dumps WHERE dump_id = 2)"
 
 CHAR_EXPLODE_SQL = """
 SELECT id, CAST(generate_subscripts(string_split(text, ''), 1) AS INTEGER) AS pos,
@@ -34,7 +34,7 @@ GROUP BY char_ HAVING sum(sign) <> 0"""
 
 CHAR_COUNTS_INCREMENTAL_SQL = _incremental()
 
-CHAR_COUNTS_CHECK_SQL = f"""WITH e AS ({CHAR_COUNTS_SQL}), a AS (SELECT * FROM ({_incremental(f"WHERE ts_ms <= {_DUMP2_MS}")}))
+CHAR_COUNTS_CHECK_SQL = f"""WITH e AS ({CHAR_COUNTS_SQL}), a AS (SELECT * FROM ({_incremental(f"WHERE ts_ms <= {DUMP2_MS}")}))
 SELECT coalesce(e.char_, a.char_) AS char_, CAST(coalesce(e.count, 0) AS BIGINT) AS expected,
        CAST(coalesce(a.count, 0) AS BIGINT) AS actual
 FROM e FULL OUTER JOIN a ON e.char_ = a.char_
@@ -47,20 +47,20 @@ SELECT CAST(NULL AS INTEGER) AS kafka_partition, CAST(-1 AS BIGINT) AS seq,
        {', '.join(f'{c} AS after_{c}' for c in POSTS.names)}
 FROM post_dumps WHERE dump_id = 1"""
 
-_REPLICA_VERSIONS = f"""{versions_cte(POSTS)}, all_versions AS (
+REPLICA_VERSIONS = f"""{versions_cte(POSTS)}, all_versions AS (
   SELECT CAST(NULL AS INTEGER) AS kafka_partition, CAST(-1 AS BIGINT) AS seq, {_COLS},
          epoch_us(dumped_at) // 1000 AS version, 0 AS deleted
   FROM post_dumps WHERE dump_id = 1
   UNION ALL SELECT * FROM versions
 )"""
 
-REPLICA_WITH_INITIAL_LOAD_SQL = (f"WITH {_LOG}, {_REPLICA_VERSIONS}, {winners_cte(POSTS, 'all_versions')} "
+REPLICA_WITH_INITIAL_LOAD_SQL = (f"WITH {_LOG}, {REPLICA_VERSIONS}, {winners_cte(POSTS, 'all_versions')} "
                                  f"{current_select(POSTS)}")
 
-STATE_AS_OF_SQL = (f"WITH {_LOG}, {_REPLICA_VERSIONS}, as_of AS (SELECT * FROM all_versions WHERE version <= {_DUMP2_MS}), "
+STATE_AS_OF_SQL = (f"WITH {_LOG}, {REPLICA_VERSIONS}, as_of AS (SELECT * FROM all_versions WHERE version <= {DUMP2_MS}), "
                    f"{winners_cte(POSTS, 'as_of')} {current_select(POSTS)}")
 
-RECONCILE_SQL = f"""WITH {_LOG}, {_REPLICA_VERSIONS}, as_of AS (SELECT * FROM all_versions WHERE version <= {_DUMP2_MS}),
+RECONCILE_SQL = f"""WITH {_LOG}, {REPLICA_VERSIONS}, as_of AS (SELECT * FROM all_versions WHERE version <= {DUMP2_MS}),
 {winners_cte(POSTS, 'as_of')}, actual AS ({current_select(POSTS)}),
 expected AS (SELECT {_COLS} FROM post_dumps WHERE dump_id = 2)
 SELECT coalesce(e.id, a.id) AS id,
@@ -71,7 +71,7 @@ WHERE e.id IS NULL OR a.id IS NULL OR NOT ({' AND '.join(f'e.{c} IS NOT DISTINCT
 CHANGE_CAPTURE_SQL = f"""WITH o AS (SELECT * FROM post_dumps WHERE dump_id = 1), n AS (SELECT * FROM post_dumps WHERE dump_id = 2)
 SELECT coalesce(n.id, o.id) AS id,
        CASE WHEN o.id IS NULL THEN 'c' WHEN n.id IS NULL THEN 'd' ELSE 'u' END AS op,
-       {_DUMP2_MS} AS ts_ms,
+       {DUMP2_MS} AS ts_ms,
        {', '.join(f'o.{c} AS before_{c}' for c in _WIDE)},
        {', '.join(f'n.{c} AS after_{c}' for c in _WIDE)}
 FROM o FULL OUTER JOIN n ON o.id = n.id

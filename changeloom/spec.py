@@ -11,7 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -140,3 +141,14 @@ def spec_from_declarations(declarations: DataFrame, table: str, as_of: datetime
         if is_added:
             added.append(r.column_name)
     return TableSpec(table, tuple(cols), tuple(keys), topic, tuple(added))
+
+
+def declared_defaults(declarations: DataFrame, spec: TableSpec, now: Column) -> dict[str, Column]:
+    """The declared default of each column of ``spec`` that has one, typed as in ``spec``.
+
+    ``now()`` becomes ``now``, which must have the type that ``spec`` gives to times. Any other default is a literal.
+    """
+    rows = (declarations.filter((declarations.table_name == spec.name) & declarations.default_expr.isNotNull())
+            .select("column_name", "default_expr").distinct().collect())
+    return {r.column_name: now if r.default_expr == "now()" else F.lit(r.default_expr.strip("'")).cast(spec.type_of(r.column_name))
+            for r in rows if r.column_name in spec.names}

@@ -44,7 +44,8 @@ def valid_changes(records: list[dict], columns: dict[str, str], keys: tuple[str,
             typed = {c: whole_number(image.get(c), INT_MAX.get(c, 1 << 63)) if kind == "int" else image.get(c)
                      for c, kind in columns.items()}
             ok = all(typed[k] is not None for k in keys) and all(
-                typed[c] is not None for c in columns if image.get(c) is not None)
+                typed[c] is not None and (columns[c] != "bool" or typed[c] in (True, False))
+                for c in columns if image.get(c) is not None)
             if not ok:
                 break
             images[side] = typed

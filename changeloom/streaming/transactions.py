@@ -23,11 +23,23 @@ from changeloom.spec import TableSpec
 from changeloom.streaming import merge as mg
 from changeloom.streaming import sinks
 
-_PLACE = ["transaction_id", "lsn", "total_order"]
+PLACE = ["transaction_id", "lsn", "total_order"]
 
 
 def _payload(spec: TableSpec) -> list[str]:
-    return [c for c in spec.names if c not in spec.keys] + _PLACE + ["deleted"]
+    return [c for c in spec.names if c not in spec.keys] + PLACE + ["deleted"]
+
+
+def completed_changes(batch: DataFrame, batch_id: int, spec: TableSpec, root: str) -> DataFrame:
+    """The changes of all transactions that this batch makes whole; the others wait under ``root``."""
+    spark = batch.sparkSession
+    pieces = tx.transaction_changes(batch, spec).unionByName(tx.end_marks(batch), allowMissingColumns=True)
+    last = sinks.latest_numbered(spark, root, "batch_id", below=batch_id)
+    if last is not None:
+        waiting = spark.read.parquet(f"{root}/batch_id={last}").filter(~F.col("whole")).drop("whole")
+        pieces = pieces.unionByName(waiting)
+    sinks.overwrite_batch(tx.with_whole(tx.distinct_pieces(pieces)), root, batch_id)
+    return spark.read.parquet(f"{root}/batch_id={batch_id}").filter("whole AND total_order IS NOT NULL")
 
 
 def replicate_transactions(stream: DataFrame, spec: TableSpec, root: str, checkpoint: str,
@@ -40,14 +52,8 @@ def replicate_transactions(stream: DataFrame, spec: TableSpec, root: str, checkp
     mg.init_target(spark, spark.createDataFrame([], schema), f"{root}/table")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        pieces = tx.transaction_changes(batch, spec).unionByName(tx.end_marks(batch), allowMissingColumns=True)
-        last = sinks.latest_numbered(spark, f"{root}/pieces", "batch_id", below=batch_id)
-        if last is not None:
-            waiting = spark.read.parquet(f"{root}/pieces/batch_id={last}").filter(~F.col("whole")).drop("whole")
-            pieces = pieces.unionByName(waiting)
-        sinks.overwrite_batch(tx.with_whole(tx.distinct_pieces(pieces)), f"{root}/pieces", batch_id)
-        whole = spark.read.parquet(f"{root}/pieces/batch_id={batch_id}").filter("whole AND total_order IS NOT NULL")
-        mg.merge_batch(spark, tx.touched_rows(whole, spec, _PLACE), f"{root}/table", batch_id, keys,
+        whole = completed_changes(batch, batch_id, spec, f"{root}/pieces")
+        mg.merge_batch(spark, tx.touched_rows(whole, spec, PLACE), f"{root}/table", batch_id, keys,
                        tx.touch_order(), payload, fold_every)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)

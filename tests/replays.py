@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import duckdb
 
@@ -12,7 +13,9 @@ INT_MAX = {"weight": 1 << 31}
 def rows(data_dir: str, table: str, where: str = "true", order: str = "ALL") -> list[dict]:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    found = con.sql(f"SELECT * FROM '{data_dir}/{table}.parquet' WHERE {where} ORDER BY {order}")
+    path = f"{data_dir}/{table}.parquet"
+    files = f"{path}/*.parquet" if os.path.isdir(path) else path
+    found = con.sql(f"SELECT * FROM '{files}' WHERE {where} ORDER BY {order}")
     return [dict(zip(found.columns, r)) for r in found.fetchall()]
 
 

@@ -1,17 +1,20 @@
 """The link jobs against sequential replays, and transactions delivered in awkward batches."""
 
+import datetime as dt
 import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from changeloom.plans import links
+from changeloom.operators import versions as vr
+from changeloom.plans import dumps, links
 from changeloom.plans.streams import run_to_end
-from changeloom.sources import read_topic_stream
+from changeloom.sources import read_table, read_topic_stream
 from changeloom.sources.tables import RAW_TOPIC_SCHEMA
-from changeloom.spec import POST_TAGS
+from changeloom.spec import POST_TAGS, POSTS
 from changeloom.streaming import transactions as stx
+from changeloom.streaming.trends import TagTrend
 from feeds import BASE
 from replays import as_sorted, as_tuples, rows, valid_changes
 
@@ -37,20 +40,20 @@ def key_of(image):
     return image["post_id"], image["tag_id"]
 
 
-def test_transactional_replica_equals_a_sequential_replay(spark, small):
-    changes = link_changes(small)
+def replayed_links(data_dir, until_ms=1 << 62):
+    """The links left by whole transactions that ended by ``until_ms``."""
+    changes = link_changes(data_dir)
     counts = {}
     for tx, _ in changes:
         counts[tx] = counts.get(tx, 0) + 1
     whole = set()
-    for r in rows(small, "link_events", "topic = 'src.transaction'"):
+    for r in rows(data_dir, "link_events", "topic = 'src.transaction'"):
         try:
             mark = json.loads(r["msg_value"] or "")
         except ValueError:
             continue
-        if mark["status"] == "END" and counts.get(mark["id"]) == mark["event_count"]:
+        if mark["status"] == "END" and counts.get(mark["id"]) == mark["event_count"] and mark["ts_ms"] <= until_ms:
             whole.add(mark["id"])
-    assert 0 < len(whole)
     table = {}
     for tx, c in changes:
         if tx in whole:
@@ -58,9 +61,54 @@ def test_transactional_replica_equals_a_sequential_replay(spark, small):
                 table.pop(key_of(c["before"]), None)
             if c["after"]:
                 table[key_of(c["after"])] = (*c["after"].values(), tx)
+    return table
+
+
+def test_transactional_replica_equals_a_sequential_replay(spark, small):
+    table = replayed_links(small)
+    assert table
     assert as_tuples(links.transactional_replica(spark, small)) == as_sorted(list(table.values()))
 
 
+def recounted_trend(spark, data_dir, first="2026-04-06", days=7):
+    found = []
+    versions = sorted(dumps.replica_versions(spark, data_dir).collect(), key=lambda r: (r.version, r.seq, 1 - r.deleted))
+    for n in range(days):
+        day = dt.date.fromisoformat(first) + dt.timedelta(n)
+        end = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp() * 1000) + 86_400_000 - 1
+        last = {r.id: r for r in versions if r.version <= end}
+        posts = {i: r.counter or 0 for i, r in last.items() if not r.deleted}
+        by_tag = {}
+        for post_id, tag_id in replayed_links(data_dir, end):
+            by_tag.setdefault(tag_id, []).append(posts.get(post_id))
+        found += [(day, tag, len(c), sum(x is not None for x in c), sum(x or 0 for x in c)) for tag, c in by_tag.items()]
+    return as_sorted(found)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_tag_trend_equals_its_recount(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    want = recounted_trend(spark, folder)
+    assert want and as_tuples(links.tag_trend(spark, folder)) == want
+
+
+def test_tag_trend_is_exact_after_every_batch(spark, small, scratch):
+    events = read_table(spark, small, "change_events").unionByName(read_table(spark, small, "link_events"))
+    # Batches cut across both tables and all times, so most changes are late; the first batch comes again at the end.
+    part = F.pmod(F.xxhash64("topic", "kafka_partition", "kafka_offset"), F.lit(2))
+    read_table(spark, small, "post_dumps").write.parquet(f"{scratch}/seen/post_dumps.parquet")
+    initial = vr.snapshot_versions(dumps.dump(spark, small, 1), POSTS, F.unix_millis("dumped_at"))
+    trend = TagTrend(f"{scratch}/report", "2026-04-10", 3, fold_every=2)
+    for n in (0, 1, 0):
+        batch = events.filter(part == n)
+        batch.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        for table, topics in (("change_events", ["src.public.posts", "src.public.tags"]),
+                              ("link_events", ["src.public.post_tags", "src.transaction"])):
+            batch.filter(F.col("topic").isin(topics)).write.mode("append").parquet(f"{scratch}/seen/{table}.parquet")
+        run_to_end(trend.maintain(read_topic_stream(spark, f"{scratch}/in", max_files_per_trigger=1), initial, f"{scratch}/cp"))
+        assert as_tuples(trend.read(spark)) == recounted_trend(spark, f"{scratch}/seen", "2026-04-10", 3)
+
+
 def test_write_audit_equals_a_sequential_replay(spark, small):
     table, asked, seen = {}, {}, {}
     for r in rows(small, "link_requests", order="req_id"):

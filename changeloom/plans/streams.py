@@ -27,6 +27,10 @@ from changeloom.spec import POSTS, POSTS_ADDED, spec_from_declarations
 from changeloom.streaming import jobs, sinks
 
 
+#: Archive bytes in one batch. Each batch has fixed costs, so their number follows the data, not how many files hold it.
+BATCH_BYTES = 512 << 20
+
+
 def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -34,7 +38,7 @@ def run_to_end(query) -> None:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, topic: str | None = None) -> DataFrame:
-    return read_topic_stream(spark, table_path(data_dir, table), topic=topic, max_files_per_trigger=1)
+    return read_topic_stream(spark, table_path(data_dir, table), topic=topic, max_bytes_per_trigger=BATCH_BYTES)
 
 
 def change_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tests.feeds import BASE, POSTS_TOPIC, golden_values, records
 JOBS = [
     streams.before_image_stream,
     streams.char_counts_stream,
+    streams.materialized_view,
 ]
 
 

@@ -15,6 +15,7 @@ JOBS = [
     streams.before_image_stream,
     streams.char_counts_stream,
     streams.materialized_view,
+    streams.replicate_stream,
 ]
 
 

@@ -16,6 +16,7 @@ JOBS = [
     streams.char_counts_stream,
     streams.materialized_view,
     streams.replicate_stream,
+    links.tag_trend,
 ]
 
 

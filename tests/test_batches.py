@@ -17,6 +17,7 @@ JOBS = [
     streams.materialized_view,
     streams.replicate_stream,
     links.tag_trend,
+    streams.add_columns,
 ]
 
 

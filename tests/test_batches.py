@@ -18,6 +18,7 @@ JOBS = [
     streams.replicate_stream,
     links.tag_trend,
     streams.add_columns,
+    streams.changelog_append,
 ]
 
 

@@ -19,6 +19,7 @@ JOBS = [
     links.tag_trend,
     streams.add_columns,
     streams.changelog_append,
+    streams.resume_stream,
 ]
 
 

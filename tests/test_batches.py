@@ -20,6 +20,7 @@ JOBS = [
     streams.add_columns,
     streams.changelog_append,
     streams.resume_stream,
+    streams.topic_to_table,
 ]
 
 

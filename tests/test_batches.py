@@ -21,6 +21,7 @@ JOBS = [
     streams.changelog_append,
     streams.resume_stream,
     streams.topic_to_table,
+    links.transactional_replica,
 ]
 
 

@@ -22,6 +22,7 @@ JOBS = [
     streams.resume_stream,
     streams.topic_to_table,
     links.transactional_replica,
+    links.tag_summary,
 ]
 
 

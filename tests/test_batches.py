@@ -23,6 +23,7 @@ JOBS = [
     streams.topic_to_table,
     links.transactional_replica,
     links.tag_summary,
+    streams.upsert_replica,
 ]
 
 

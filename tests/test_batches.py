@@ -24,6 +24,7 @@ JOBS = [
     links.transactional_replica,
     links.tag_summary,
     streams.upsert_replica,
+    streams.change_stream,
 ]
 
 

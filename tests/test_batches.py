@@ -25,6 +25,7 @@ JOBS = [
     links.tag_summary,
     streams.upsert_replica,
     streams.change_stream,
+    streams.device_sync_stream,
 ]
 
 

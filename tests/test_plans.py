@@ -3,6 +3,7 @@
 import os
 import re
 
+from changeloom.functions.flatten import struct_flatten
 from changeloom.operators import changelog as cl
 from changeloom.operators import charcount as cc
 from changeloom.operators import versions as vr
@@ -41,3 +42,9 @@ def test_character_counts_aggregate_before_the_shuffle(spark):
     text = plan(cc.char_counts(df))
     assert "partial_sum" in text
     assert not any(n in text for n in PYTHON_NODES)
+
+
+def test_flattened_envelopes_are_parsed_once(spark):
+    envelopes = cl.typed_envelope(records(spark, golden_values()).repartition(3), POSTS)
+    flat = struct_flatten(envelopes, "envelope", ["kafka_partition", "kafka_offset"])
+    assert flat._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1

@@ -71,6 +71,8 @@ def new_records(batch: DataFrame, batch_id: int, checkpoint: str, stored: Callab
     """The records of ``batch`` that no earlier batch has landed, each once; cached while in use.
 
     ``stored()`` gives the ids of all landed records (``RECORD_ID``) and their batch_id.
+    The repeats found among them are stored on their own. If the new records read the table
+    itself, each write to it would make Spark compute anew whatever is cached of them.
     """
     spark, folder = batch.sparkSession, f"{checkpoint}/landed"
     batch = batch.dropDuplicates(RECORD_ID).persist()
@@ -85,7 +87,9 @@ def new_records(batch: DataFrame, batch_id: int, checkpoint: str, stored: Callab
             within = reduce(lambda a, b: a | b, [
                 (F.col("topic") == topic) & (F.col("kafka_partition") == partition) & F.col("kafka_offset").between(*span)
                 for (topic, partition), spans in again.items() for span in spans])
-            new = batch.join(earlier().filter(within).select(*RECORD_ID), RECORD_ID, "left_anti")
+            repeats = batch.select(*RECORD_ID).join(earlier().filter(within).select(*RECORD_ID), RECORD_ID, "left_semi")
+            sinks.overwrite_batch(repeats, f"{folder}/repeats", batch_id)
+            new = batch.join(spark.read.parquet(f"{folder}/repeats/batch_id={batch_id}"), RECORD_ID, "left_anti")
         yield new
         _write(spark, f"{folder}/{batch_id}.json",
                {p: join_spans(own.get(p, []) + known.get(p, [])) for p in {*own, *known}})

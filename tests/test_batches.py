@@ -3,12 +3,14 @@
 import datetime as dt
 import glob
 import os
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 from changeloom.plans import links, streams
 from changeloom.spec import POSTS_ADDED
+from changeloom.streaming import jobs
 from tests.feeds import BASE, POSTS_TOPIC, golden_values, records
 
 JOBS = [
@@ -59,3 +61,25 @@ def test_small_files_share_a_batch(spark, archive, scratch, monkeypatch, job):
     job(spark, archive).collect()
     commits = glob.glob(f"{scratch}/*/checkpoint/commits/[0-9]*")
     assert {os.path.basename(c) for c in commits} == {"0"}
+
+
+@pytest.mark.parametrize("job", [streams.replicate_stream], ids=lambda job: job.__name__)
+def test_new_records_do_not_read_the_tables_they_go_to(spark, archive, scratch, monkeypatch, job):
+    """A write to a table drops what is cached of the rows read from it, and the batch would be decoded again."""
+    for _ in range(2):  # made up: each record is delivered in both batches
+        spark.read.parquet(f"{archive}/change_events.parquet").coalesce(1).write.mode("append").parquet(
+            f"{scratch}/in/change_events.parquet")
+    spark.read.parquet(f"{archive}/table_specs.parquet").write.parquet(f"{scratch}/in/table_specs.parquet")
+    read, real = [], jobs.new_records
+
+    @contextmanager
+    def noted(*args):
+        with real(*args) as new:
+            read.append(new.inputFiles())
+            yield new
+
+    monkeypatch.setattr(jobs, "new_records", noted)
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+    monkeypatch.setattr(streams, "new_work_dir", lambda _, name: f"{scratch}/{name}")
+    job(spark, f"{scratch}/in").collect()
+    assert len(read) > 1 and all("/checkpoint/" in f or "/in/" in f for files in read for f in files)

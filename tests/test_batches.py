@@ -63,7 +63,7 @@ def test_small_files_share_a_batch(spark, archive, scratch, monkeypatch, job):
     assert {os.path.basename(c) for c in commits} == {"0"}
 
 
-@pytest.mark.parametrize("job", [streams.replicate_stream, streams.add_columns], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [streams.replicate_stream, streams.add_columns, streams.changelog_append], ids=lambda job: job.__name__)
 def test_new_records_do_not_read_the_tables_they_go_to(spark, archive, scratch, monkeypatch, job):
     """A write to a table drops what is cached of the rows read from it, and the batch would be decoded again."""
     for _ in range(2):  # made up: each record is delivered in both batches

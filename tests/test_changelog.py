@@ -1,10 +1,12 @@
 import json
+import re
 
 from pyspark.sql import functions as F
 
+from changeloom.functions.envelope import ORIGIN, decode_changes
 from changeloom.operators import changelog as cl
 from changeloom.operators import versions as vr
-from changeloom.spec import POSTS
+from changeloom.spec import POSTS, POSTS_ADDED
 from tests.feeds import envelope, golden_values, img, odd_values, records
 
 
@@ -70,3 +72,11 @@ def test_flatten_rejects_colliding_names(spark):
     df = spark.sql("SELECT named_struct('a', named_struct('b_c', 1), 'a_b', named_struct('c', 2)) AS s")
     with pytest.raises(ValueError):
         struct_flatten(df, "s", [])
+
+
+def test_decoding_stays_within_what_the_jvm_compiles(spark, capsys):
+    """The JVM only interprets a method of 8,000 bytes or more, which more than doubles the time of that step."""
+    spec = POSTS.widen(POSTS_ADDED)
+    decode_changes(records(spark, golden_values()), spec, extra=ORIGIN).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

@@ -292,19 +292,22 @@ def maintain_char_counts(stream: DataFrame, spec: TableSpec, base: DataFrame | N
 
     def run(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_changes(batch.filter(F.col("msg_value").isNotNull()), spec, keep=("msg_value",))
-        hashed = decoded.filter(F.col("reason").isNull()).withColumn("value_hash", F.sha2("msg_value", 256))
-        log = sinks.with_event_date(hashed.drop("msg_value").dropDuplicates(["value_hash"])).persist()
+        valid = sinks.with_event_date(decoded.filter(F.col("reason").isNull()))
+        # Equal values give equal rows, so these few columns can be made distinct by hashing, without sorting whole changes.
+        log = valid.select(F.sha2("msg_value", 256).alias("value_hash"), "event_date", "op", f"before_{column}",
+                           f"after_{column}").distinct().persist()
+        new = log
         try:
             days = [r.event_date for r in log.select("event_date").distinct().collect()]
-            new = log
             if days and sinks.path_exists(spark, seen_root):
                 seen = spark.read.schema(seen_schema).parquet(seen_root).filter(
                     F.col("event_date").isin(days) & (F.col("batch_id") < batch_id))
-                new = log.join(seen.select("event_date", "value_hash"), ["event_date", "value_hash"], "left_anti")
+                new = log.join(seen.select("event_date", "value_hash"), ["event_date", "value_hash"], "left_anti").persist()
             sinks.overwrite_batch(cc.signed_char_totals(cc.signed_texts(new, column)), deltas_root, batch_id)
             sinks.overwrite_partitions(new.select("value_hash", "event_date", F.lit(batch_id).alias("batch_id")), seen_root,
                                        ["event_date", "batch_id"], [])
         finally:
+            new.unpersist()
             log.unpersist()
         prev = sinks.latest_numbered(spark, counts_root, "gen", below=batch_id)
         previous = spark.read.parquet(f"{counts_root}/gen={prev}")

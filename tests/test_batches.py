@@ -83,3 +83,16 @@ def test_new_records_do_not_read_the_tables_they_go_to(spark, archive, scratch,
     monkeypatch.setattr(streams, "new_work_dir", lambda _, name: f"{scratch}/{name}")
     job(spark, f"{scratch}/in").collect()
     assert len(read) > 1 and all("/checkpoint/" in f or "/in/" in f for files in read for f in files)
+
+
+def test_character_counts_keep_only_the_columns_they_need(spark, archive, monkeypatch):
+    """Making whole changes distinct sorts them, and keeps all their columns in memory."""
+    plans, real = [], jobs.cc.signed_texts
+
+    def noted(log, column):
+        plans.append((log.columns, log._jdf.queryExecution().toString()))
+        return real(log, column)
+
+    monkeypatch.setattr(jobs.cc, "signed_texts", noted)
+    streams.char_counts_stream(spark, archive).collect()
+    assert plans and all("before_counter" not in columns and "SortAggregate" not in plan for columns, plan in plans)

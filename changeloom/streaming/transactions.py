@@ -38,7 +38,12 @@ def completed_changes(batch: DataFrame, batch_id: int, spec: TableSpec, root: st
     if last is not None:
         waiting = spark.read.parquet(f"{root}/batch_id={last}").filter(~F.col("whole")).drop("whole")
         pieces = pieces.unionByName(waiting)
-    sinks.overwrite_batch(tx.with_whole(tx.distinct_pieces(pieces)), root, batch_id)
+    # They are read twice, to count each transaction's changes and to mark them, but parsed once.
+    pieces = tx.distinct_pieces(pieces).persist()
+    try:
+        sinks.overwrite_batch(tx.with_whole(pieces), root, batch_id)
+    finally:
+        pieces.unpersist()
     return spark.read.parquet(f"{root}/batch_id={batch_id}").filter("whole AND total_order IS NOT NULL")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from changeloom.plans import links, streams
 from changeloom.spec import POSTS_ADDED
-from changeloom.streaming import jobs
+from changeloom.streaming import jobs, transactions
 from tests.feeds import BASE, POSTS_TOPIC, golden_values, records
 
 JOBS = [
@@ -96,3 +96,10 @@ def test_character_counts_keep_only_the_columns_they_need(spark, archive, monkey
     monkeypatch.setattr(jobs.cc, "signed_texts", noted)
     streams.char_counts_stream(spark, archive).collect()
     assert plans and all("before_counter" not in columns and "SortAggregate" not in plan for columns, plan in plans)
+
+
+def test_pieces_of_transactions_are_parsed_once(spark, archive, monkeypatch):
+    cached, real = [], transactions.tx.with_whole
+    monkeypatch.setattr(transactions.tx, "with_whole", lambda pieces: cached.append(pieces.is_cached) or real(pieces))
+    links.transactional_replica(spark, archive).collect()
+    assert cached == [True]

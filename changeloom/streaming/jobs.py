@@ -121,6 +121,12 @@ def _logged_ids(spark: SparkSession, spec: TableSpec, log_root: str) -> DataFram
         F.lit(spec.topic).alias("topic"), "kafka_partition", F.col("seq").alias("kafka_offset"), "batch_id")
 
 
+def _decoded(new: DataFrame, spec: TableSpec) -> DataFrame:
+    """The decoded records but for tombstones; only invalid ones keep their ``msg_value``, so that caching them costs little."""
+    decoded = decode_changes(new.filter(F.col("msg_value").isNotNull()), spec, keep=("msg_value",))
+    return decoded.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
+
+
 def append_change_log(stream: DataFrame, spec: TableSpec, log_root: str, rejects_root: str,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append valid changes to a log partitioned by event date, sorted by ts_ms.
@@ -139,7 +145,7 @@ def append_change_log(stream: DataFrame, spec: TableSpec, log_root: str, rejects
             append(new, batch_id)
 
     def append(new: DataFrame, batch_id: int) -> None:
-        decoded = decode_changes(new.filter(F.col("msg_value").isNotNull()), spec, keep=("msg_value",)).persist()
+        decoded = _decoded(new, spec).persist()
         try:
             log = sinks.with_event_date(decoded.filter(F.col("reason").isNull()).select(*log_columns(spec)))
             sinks.overwrite_partitions(log.withColumn("batch_id", F.lit(batch_id)), log_root,
@@ -195,7 +201,7 @@ def replicate(stream: DataFrame, spec: TableSpec, root: str, checkpoint: str,
             write(new, batch_id)
 
     def write(new: DataFrame, batch_id: int) -> None:
-        decoded = decode_changes(new.filter(F.col("msg_value").isNotNull()), spec, keep=("msg_value",)).persist()
+        decoded = _decoded(new, spec).persist()
         try:
             sinks.overwrite_batch(new, t["raw"], batch_id)
             valid = decoded.filter(F.col("reason").isNull()).select(*log_columns(spec))

@@ -66,32 +66,44 @@ def _read(spark: SparkSession, path: str) -> Spans:
             for topic, partition, spans in json.loads(sinks.read_text(spark, path))}
 
 
+def _by_id(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """``rows`` whose id is in ``ids`` (``left_semi``) or isn't (``left_anti``)."""
+    ids = ids.select(*[F.col(c).alias(f"_{c}") for c in RECORD_ID])
+    return rows.join(ids, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RECORD_ID]), how)
+
+
 @contextmanager
 def new_records(batch: DataFrame, batch_id: int, checkpoint: str, stored: Callable[[], DataFrame]) -> Iterator[DataFrame]:
-    """The records of ``batch`` that no earlier batch has landed, each once; cached while in use.
+    """The records of ``batch`` that no earlier batch has landed, each once.
 
     ``stored()`` gives the ids of all landed records (``RECORD_ID``) and their batch_id.
-    The repeats found among them are stored on their own. If the new records read the table
-    itself, each write to it would make Spark compute anew whatever is cached of them.
+    Only ids are shuffled and cached. Whole records are read from the source again instead,
+    without the few that came before or come twice; one copy of each of the latter is stored on its own.
     """
     spark, folder = batch.sparkSession, f"{checkpoint}/landed"
-    batch = batch.dropDuplicates(RECORD_ID).persist()
+    ids = batch.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("n")).persist()
     try:
-        own = covered(batch)
+        own = covered(ids)
         before = f"{folder}/{batch_id - 1}.json"
         earlier = lambda: stored().filter(F.col("batch_id") < batch_id)
         # Without a batch before it, the table may still hold records: those it was built from.
         known = _read(spark, before) if sinks.path_exists(spark, before) else covered(earlier())
-        new, again = batch, shared(own, known)
-        if again:
+        repeats = ids.filter("n > 1").select(*RECORD_ID, F.lit(False).alias("landed"))
+        if again := shared(own, known):
             within = reduce(lambda a, b: a | b, [
                 (F.col("topic") == topic) & (F.col("kafka_partition") == partition) & F.col("kafka_offset").between(*span)
                 for (topic, partition), spans in again.items() for span in spans])
-            repeats = batch.select(*RECORD_ID).join(earlier().filter(within).select(*RECORD_ID), RECORD_ID, "left_semi")
-            sinks.overwrite_batch(repeats, f"{folder}/repeats", batch_id)
-            new = batch.join(spark.read.parquet(f"{folder}/repeats/batch_id={batch_id}"), RECORD_ID, "left_anti")
+            landed = ids.join(earlier().filter(within).select(*RECORD_ID), RECORD_ID, "left_semi")
+            repeats = repeats.unionByName(landed.select(*RECORD_ID, F.lit(True).alias("landed")))
+        # Stored, since Spark then knows how few they are, and writes to the stream's table don't touch them.
+        sinks.overwrite_batch(repeats.groupBy(*RECORD_ID).agg(F.max("landed").alias("landed")), f"{folder}/repeats", batch_id)
+        repeats, new = spark.read.parquet(f"{folder}/repeats/batch_id={batch_id}"), batch
+        if not repeats.isEmpty():
+            copies = _by_id(batch, repeats.filter("NOT landed"), "left_semi").dropDuplicates(RECORD_ID)
+            sinks.overwrite_batch(copies, f"{folder}/copies", batch_id)
+            new = _by_id(batch, repeats, "left_anti").unionByName(spark.read.parquet(f"{folder}/copies/batch_id={batch_id}"))
         yield new
         _write(spark, f"{folder}/{batch_id}.json",
                {p: join_spans(own.get(p, []) + known.get(p, [])) for p in {*own, *known}})
     finally:
-        batch.unpersist()
+        ids.unpersist()

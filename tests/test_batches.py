@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from changeloom.plans import links, streams
 from changeloom.spec import POSTS_ADDED
-from changeloom.streaming import jobs, transactions
+from changeloom.streaming import jobs, landed, transactions
 from tests.feeds import BASE, POSTS_TOPIC, golden_values, records
 
 JOBS = [
@@ -103,3 +103,11 @@ def test_pieces_of_transactions_are_parsed_once(spark, archive, monkeypatch):
     monkeypatch.setattr(transactions.tx, "with_whole", lambda pieces: cached.append(pieces.is_cached) or real(pieces))
     links.transactional_replica(spark, archive).collect()
     assert cached == [True]
+
+
+def test_landing_shuffles_and_caches_only_ids(spark, scratch):
+    stored = lambda: spark.createDataFrame([], "topic string, kafka_partition int, kafka_offset long, batch_id int")
+    with landed.new_records(records(spark, golden_values()), 0, f"{scratch}/checkpoint", stored) as new:
+        assert new.count() == len(golden_values())
+        plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "InMemory" not in plan

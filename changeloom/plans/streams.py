@@ -147,9 +147,13 @@ def rebuild_generation(spark: SparkSession, records: DataFrame, spec, root: str)
     from changeloom.sources import distinct_records
 
     _, folder = sinks.new_generation(spark, root)
-    log = cl.changelog_flatten(distinct_records(records.filter(F.col("topic") == spec.topic), ("msg_value",)), spec)
-    sinks.overwrite_partitions(sinks.with_event_date(log).withColumn("batch_id", F.lit(-1)), f"{folder}/log",
-                               ["event_date", "batch_id"], ["ts_ms", "seq"])
+    # Dealing rows out in ranges reads them twice: once to find the ranges.
+    log = cl.changelog_flatten(distinct_records(records.filter(F.col("topic") == spec.topic), ("msg_value",)), spec).persist()
+    try:
+        sinks.overwrite_partitions(sinks.with_event_date(log).withColumn("batch_id", F.lit(-1)), f"{folder}/log",
+                                   ["event_date", "batch_id"], ["ts_ms", "seq"])
+    finally:
+        log.unpersist()
     log_back = jobs.read_change_log(spark, spec, f"{folder}/log").drop("event_date")
     vr.version_rows(log_back, spec).write.parquet(f"{folder}/versions/batch_id=-1")
     versions = spark.read.parquet(f"{folder}/versions").drop("batch_id")

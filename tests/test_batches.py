@@ -111,3 +111,15 @@ def test_landing_shuffles_and_caches_only_ids(spark, scratch):
         assert new.count() == len(golden_values())
         plan = new._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "InMemory" not in plan
+
+
+def test_a_rebuild_decodes_records_once(spark, archive, scratch, monkeypatch):
+    plans, real = [], streams.sinks.overwrite_partitions
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        real(df, *args)
+
+    monkeypatch.setattr(streams.sinks, "overwrite_partitions", noted)
+    streams.rebuild_generation(spark, spark.read.parquet(f"{archive}/change_events.parquet"), streams.POSTS, scratch)
+    assert plans and all("InMemoryTableScan" in plan for plan in plans)

@@ -123,3 +123,9 @@ def test_a_rebuild_decodes_records_once(spark, archive, scratch, monkeypatch):
     monkeypatch.setattr(streams.sinks, "overwrite_partitions", noted)
     streams.rebuild_generation(spark, spark.read.parquet(f"{archive}/change_events.parquet"), streams.POSTS, scratch)
     assert plans and all("InMemoryTableScan" in plan for plan in plans)
+
+
+def test_end_marks_are_parsed_once(spark):
+    marks = transactions.tx.end_marks(records(spark, ['{"status": "END", "id": "a", "event_count": 1}'], "src.transaction"))
+    assert marks.count() == 1
+    assert marks._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
